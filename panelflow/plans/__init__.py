@@ -1 +1,12 @@
+"""Jobs over a dataset folder, each returning a DataFrame."""
 
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """Reference SQL (DuckDB dialect) stating what a job returns, from ``sql/<name>.sql``."""
+    return (SQL_DIR / f"{name}.sql").read_text()
