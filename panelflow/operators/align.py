@@ -49,7 +49,8 @@ def valid_facts(obs: DataFrame, catalog: SeriesCatalog, keys: tuple[str, ...] =
                 value_col: str = VALUE_COL) -> DataFrame:
     """``(*keys, fecha, position, valor)`` for observations that can enter a panel."""
     position = catalog.position_of(F.col(code_col))
-    cond = position.isNotNull() & F.col(date_col).isNotNull() & valid_value(F.col(value_col))
+    cond = (catalog.knows(F.col(code_col)) & F.col(date_col).isNotNull()
+            & valid_value(F.col(value_col)))
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     return obs.where(cond).select(
@@ -102,7 +103,7 @@ def aligned_wide(obs: DataFrame, catalog: SeriesCatalog, keys: tuple[str, ...] =
     values contributes a single null, so gaps show as null cells.
     """
     position = catalog.position_of(F.col(code_col))
-    cond = position.isNotNull() & F.col(date_col).isNotNull()
+    cond = catalog.knows(F.col(code_col)) & F.col(date_col).isNotNull()
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     value = F.col(value_col).cast("double")

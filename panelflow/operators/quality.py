@@ -109,7 +109,7 @@ def conflicting_values(obs: DataFrame, catalog: SeriesCatalog) -> DataFrame:
 
 def _facts_with_time(obs: DataFrame, catalog: SeriesCatalog) -> DataFrame:
     position = catalog.position_of(F.col("code"))
-    return (obs.where(position.isNotNull() & F.col(DATE_COL).isNotNull()
+    return (obs.where(catalog.knows(F.col("code")) & F.col(DATE_COL).isNotNull()
                       & valid_value(F.col(VALUE_COL)) & F.col(PANEL_KEY).isNotNull())
             .select(PANEL_KEY, DATE_COL, position.alias("position"), VALUE_COL, "fetched_at"))
 
