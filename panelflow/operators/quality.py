@@ -222,7 +222,7 @@ def approx_complete_dates(obs: DataFrame, catalog: SeriesCatalog) -> DataFrame:
     else:
         full = (1 << catalog.size) - 1
         masks = (valid_facts(obs, catalog).groupBy(PANEL_KEY, DATE_COL)
-                 .agg(F.bit_or(F.shiftleft(F.lit(1).cast("bigint"), F.col("position")))
+                 .agg(F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), position)"))
                       .alias("mask")))
         complete = masks.where(F.col("mask") == F.lit(full))
     return complete.groupBy(PANEL_KEY).agg(F.count(F.lit(1)).alias("est_complete_dates"))
