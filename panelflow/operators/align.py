@@ -7,13 +7,16 @@ series' *distinct valid* values. ``build_panel`` computes exactly that with one
 on ``(keys, date)`` instead of a chain of joins:
 
 1. keep valid facts (known code, non-null date, value neither null nor NaN),
-2. group by ``(keys, date)`` collecting the set of ``(position, value)`` facts; the partial
-   (map-side) aggregation folds repeated landings before the shuffle,
-3. keep groups that cover every series and explode one value per series in turn.
-
-Grouping on the date as well as the entity keeps a hot entity (one panel holding a large share
-of the rows) spread over as many tasks as it has dates. Each group holds only distinct facts,
-never the raw copies. The composed join form (``outer_join``, ``align_series``,
+2. fold them to distinct facts with a fixed-width hash aggregation whose map-side partial
+   step removes repeated landings before the first shuffle,
+3. group the distinct facts by ``(keys, date)`` into a list of ``(position, value)``,
+4. keep groups that cover every series and explode one value per series in turn.
+
+The first shuffle is keyed by the whole fact and the second by ``(keys, date)``, so a hot
+entity (one panel holding a large share of the rows) spreads over as many tasks as it has
+dates, and each group holds only distinct facts, never the raw copies. (A single
+``collect_set`` on ``(keys, date)`` saves one exchange but falls back to sort-based
+aggregation once a task holds more than a few hundred groups; measured 2x slower.) The composed join form (``outer_join``, ``align_series``,
 ``dedup_rows``, ``drop_incomplete``) is kept for callers that already hold one frame per
 series and as an executable statement of the semantics.
 """
@@ -79,7 +82,7 @@ def build_panel(obs: DataFrame, catalog: SeriesCatalog, keys: tuple[str, ...] =
                 code_col: str = "code", date_col: str = DATE_COL,
                 value_col: str = VALUE_COL) -> DataFrame:
     """Complete panel rows: per ``(keys, date)`` the cross product of each series' distinct
-    valid values; a date missing any series yields nothing. One hash exchange."""
+    valid values; a date missing any series yields nothing."""
     facts = valid_facts(obs, catalog, keys, code_col, date_col, value_col)
     return build_panel_from_facts(facts, catalog, keys)
 
@@ -87,8 +90,8 @@ def build_panel(obs: DataFrame, catalog: SeriesCatalog, keys: tuple[str, ...] =
 def build_panel_from_facts(facts: DataFrame, catalog: SeriesCatalog,
                            keys: tuple[str, ...] = (PANEL_KEY,)) -> DataFrame:
     """``build_panel`` over facts already shaped ``(*keys, fecha, position, valor)``."""
-    grouped = (facts.groupBy(*keys, DATE_COL)
-               .agg(F.collect_set(F.struct("position", VALUE_COL)).alias("facts"))
+    grouped = (facts.distinct().groupBy(*keys, DATE_COL)
+               .agg(F.collect_list(F.struct("position", VALUE_COL)).alias("facts"))
                .where(F.size(F.array_distinct(F.transform("facts", lambda x: x["position"])))
                       == F.lit(catalog.size)))
     return _explode_series(grouped, catalog, keys, outer=False)
@@ -107,11 +110,13 @@ def aligned_wide(obs: DataFrame, catalog: SeriesCatalog, keys: tuple[str, ...] =
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     value = F.col(value_col).cast("double")
-    grouped = (obs.where(cond)
-               .groupBy(*keys, F.col(date_col).alias(DATE_COL))
-               .agg(F.collect_set(F.when(valid_value(value),
-                                         F.struct(position.alias("position"),
-                                                  value.alias(VALUE_COL)))).alias("facts")))
+    facts = (obs.where(cond)
+             .select(*keys, F.col(date_col).alias(DATE_COL), position.alias("position"),
+                     F.when(valid_value(value), value).alias(VALUE_COL))
+             .distinct())
+    grouped = (facts.groupBy(*keys, DATE_COL)
+               .agg(F.collect_list(F.when(F.col(VALUE_COL).isNotNull(),
+                                          F.struct("position", VALUE_COL))).alias("facts")))
     return _explode_series(grouped, catalog, keys, outer=True)
 
 

@@ -7,9 +7,10 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_panel_has_one_hash_exchange_and_pushed_filters(spark, sf001):
+def test_panel_shuffles_distinct_facts_then_dates(spark, sf001):
     plan = _plan(panels.build_complete_panel(spark, sf001))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "HashAggregate" in plan and "SortMergeJoin" not in plan
     assert "PushedFilters: [In(code" in plan
 
 
@@ -17,3 +18,4 @@ def test_new_rows_prune_facts_with_a_broadcast_of_marks(spark, sf001):
     plan = _plan(loading.select_new_rows(spark, sf001))
     assert "BroadcastHashJoin" in plan
     assert plan.index("BroadcastHashJoin") > plan.index("ObjectHashAggregate")
+    assert plan.count("Exchange hashpartitioning") == 3
