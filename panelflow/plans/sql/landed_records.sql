@@ -55,7 +55,7 @@ judged AS (
 ),
 records AS (
   SELECT c.payload_id, CAST(c.i AS INTEGER) AS ordinal, g.panel_id, g.code, g.fetched_at,
-         CASE WHEN c.d_type = 'VARCHAR' AND c.d_text <> '' THEN CAST(strptime(c.d_text, '%Y-%m-%d') AS DATE) END AS fecha,
+         CASE WHEN c.d_type = 'VARCHAR' AND c.d_text <> '' THEN CAST(try_strptime(c.d_text, '%Y-%m-%d') AS DATE) END AS fecha,
          CASE WHEN c.v_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(c.v_json AS DOUBLE) END AS valor
   FROM cells c JOIN judged g ON c.payload_id = g.payload_id WHERE g.reason IS NULL
 )
