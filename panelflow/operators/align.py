@@ -16,9 +16,11 @@ The first shuffle is keyed by the whole fact and the second by ``(keys, date)``,
 entity (one panel holding a large share of the rows) spreads over as many tasks as it has
 dates, and each group holds only distinct facts, never the raw copies. (A single
 ``collect_set`` on ``(keys, date)`` saves one exchange but falls back to sort-based
-aggregation once a task holds more than a few hundred groups; measured 2x slower.) The composed join form (``outer_join``, ``align_series``,
-``dedup_rows``, ``drop_incomplete``) is kept for callers that already hold one frame per
-series and as an executable statement of the semantics.
+aggregation once a task holds more than a few hundred groups; measured 2x slower.)
+
+The composed join form (``outer_join``, ``align_series``, ``dedup_rows``, ``drop_incomplete``)
+is kept for callers that already hold one frame per series and as an executable statement
+of the semantics.
 """
 
 from __future__ import annotations
@@ -36,6 +38,14 @@ def valid_value(col: Column) -> Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
+def rename_positional(df: DataFrame, names: list[str] | tuple[str, ...]) -> DataFrame:
+    """Name columns by position (the first is the date, the second the value, ...),
+    whatever they were called."""
+    if len(names) != len(df.columns):
+        raise ValueError(f"expected {len(df.columns)} names, got {len(names)}")
+    return df.toDF(*names)
+
+
 def label_series(obs: DataFrame, catalog: SeriesCatalog, code_col: str = "code") -> DataFrame:
     """Attach each observation's catalog ``position`` and column name ``series``.
 
@@ -120,12 +130,6 @@ def aligned_wide(obs: DataFrame, catalog: SeriesCatalog, keys: tuple[str, ...] =
     return _explode_series(grouped, catalog, keys, outer=True)
 
 
-def conflict_profile(facts: DataFrame, keys: tuple[str, ...] = (PANEL_KEY,)) -> DataFrame:
-    """Per ``(keys, date, position)``: how many distinct valid values the series holds."""
-    return (facts.groupBy(*keys, DATE_COL, "position")
-            .agg(F.count_distinct(VALUE_COL).alias("n_values")))
-
-
 # The composed form: full outer joins, deduplication and gap removal.
 
 def outer_join(left: DataFrame, right: DataFrame, on: list[str] | None = None) -> DataFrame:

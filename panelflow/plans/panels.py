@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.catalog import DATE_COL, PANEL_KEY, SeriesCatalog, load_catalog
+from panelflow.catalog import PANEL_KEY, SeriesCatalog, load_catalog
 from panelflow.operators.align import aligned_wide, build_panel, sort_by_date, valid_value
 from panelflow.operators.marks import high_water_marks
 from panelflow.tables import read_table

@@ -56,16 +56,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/panelflow/{uuid.uuid4().hex}/{name}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into reliable storage and cut its lineage.
-
-    A reliable checkpoint survives executor loss, unlike a cached or locally
-    checkpointed frame.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
@@ -76,3 +66,16 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's cores when the input has fewer partitions than that.
+
+    For CPU-heavy per-row work (such as parsing JSON bodies) on inputs read as a few large
+    splits. An input already split wider than the cluster is returned unchanged, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

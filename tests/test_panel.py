@@ -16,14 +16,17 @@ CAT = SeriesCatalog(("usd_of", "usd", "reservas"),
 
 # (code, fecha, valor); records supplied out of order below.
 RECORDS = [
-    ("usd_of", D(2024, 3, 1), 99.5), ("usd", D(2024, 3, 1), 200.0), ("reservas", D(2024, 3, 1), 30000.0),
+    ("usd_of", D(2024, 3, 1), 99.5), ("usd", D(2024, 3, 1), 200.0),
+    ("reservas", D(2024, 3, 1), 30000.0),
     ("usd", D(2024, 3, 2), 201.0),
-    ("usd_of", D(2024, 3, 4), 100.0), ("usd", D(2024, 3, 4), 202.0), ("reservas", D(2024, 3, 4), 30010.0),
-    ("usd_of", D(2024, 3, 5), 101.0), ("usd_of", D(2024, 3, 5), 101.0), ("usd", D(2024, 3, 5), 203.0),
-    ("reservas", D(2024, 3, 5), 30020.0),
-    ("usd_of", D(2024, 3, 6), 102.0), ("usd", D(2024, 3, 6), None), ("reservas", D(2024, 3, 6), 30030.0),
-    ("usd_of", D(2024, 3, 7), 103.0), ("usd", D(2024, 3, 7), 205.0), ("usd", D(2024, 3, 7), 205.5),
-    ("reservas", D(2024, 3, 7), 30040.0),
+    ("usd_of", D(2024, 3, 4), 100.0), ("usd", D(2024, 3, 4), 202.0),
+    ("reservas", D(2024, 3, 4), 30010.0),
+    ("usd_of", D(2024, 3, 5), 101.0), ("usd_of", D(2024, 3, 5), 101.0),
+    ("usd", D(2024, 3, 5), 203.0), ("reservas", D(2024, 3, 5), 30020.0),
+    ("usd_of", D(2024, 3, 6), 102.0), ("usd", D(2024, 3, 6), None),
+    ("reservas", D(2024, 3, 6), 30030.0),
+    ("usd_of", D(2024, 3, 7), 103.0), ("usd", D(2024, 3, 7), 205.0),
+    ("usd", D(2024, 3, 7), 205.5), ("reservas", D(2024, 3, 7), 30040.0),
     ("usd_of", D(2024, 3, 8), 104.0), ("usd", D(2024, 3, 8), 206.0),
 ]
 
