@@ -129,9 +129,16 @@ def incremental_append_stream(spark: SparkSession, observations: DataFrame,
              .where(after_mark(F.col(DATE_COL), F.col("mark"))).drop("mark"))
     columns = table_scan(spark, target).columns
 
+    def appended_rows() -> DataFrame:
+        # Stored rows after a fixed mark can only come from this stream; rows with a null
+        # key or date were stored before it (the stream never emits them).
+        stored = table_scan(spark, target).where(F.col(PANEL_KEY).isNotNull()
+                                                 & F.col(DATE_COL).isNotNull())
+        return (stored.join(marks, PANEL_KEY, "left")
+                .where(after_mark(F.col(DATE_COL), F.col("mark"))).select(*columns))
+
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        already = (table_scan(spark, target).join(marks, PANEL_KEY, "left")
-                   .where(after_mark(F.col(DATE_COL), F.col("mark"))).select(*columns))
+        already = appended_rows()
         fresh = batch.select(*columns).join(already, columns, "left_anti").persist()
         try:
             if fresh.limit(1).count():
@@ -142,8 +149,7 @@ def incremental_append_stream(spark: SparkSession, observations: DataFrame,
     query = (complete_rows(facts, catalog).writeStream.foreachBatch(append_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return (table_scan(spark, target).join(marks, PANEL_KEY, "left")
-            .where(after_mark(F.col(DATE_COL), F.col("mark"))).select(*columns))
+    return appended_rows()
 
 
 def completed_dates(observations: DataFrame, catalog: SeriesCatalog) -> DataFrame:
