@@ -107,6 +107,32 @@ def build_panel_from_facts(facts: DataFrame, catalog: SeriesCatalog,
     return _explode_series(grouped, catalog, keys, outer=False)
 
 
+def latest_revision_panel(obs: DataFrame, catalog: SeriesCatalog,
+                          keys: tuple[str, ...] = (PANEL_KEY,),
+                          order_cols: tuple[str, ...] = ("fetched_at", "obs_id")) -> DataFrame:
+    """One row per complete ``(keys, date)``: each series' most recently fetched valid value
+    (ties broken by the greater landing id). Revisions replace older values instead of
+    multiplying rows, so the date is unique.
+
+    Two fixed-width hash aggregations: ``max_by`` per series and date, then one column per
+    series.
+    """
+    position = catalog.position_of(F.col("code"))
+    cond = (catalog.knows(F.col("code")) & F.col(DATE_COL).isNotNull()
+            & valid_value(F.col(VALUE_COL)))
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    latest = (obs.where(cond)
+              .groupBy(*keys, DATE_COL, position.alias("position"))
+              .agg(F.max_by(F.col(VALUE_COL).cast("double"),
+                            F.struct(*[F.col(c) for c in order_cols])).alias(VALUE_COL)))
+    wide = latest.groupBy(*keys, DATE_COL).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.max(F.when(F.col("position") == i, F.col(VALUE_COL))).alias(n)
+          for i, n in enumerate(catalog.names)])
+    return wide.where(F.col("_n") == catalog.size).select(*keys, DATE_COL, *catalog.names)
+
+
 def aligned_wide(obs: DataFrame, catalog: SeriesCatalog, keys: tuple[str, ...] = (PANEL_KEY,),
                  code_col: str = "code", date_col: str = DATE_COL,
                  value_col: str = VALUE_COL) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.catalog import PANEL_KEY, SeriesCatalog, load_catalog
-from panelflow.operators.align import aligned_wide, build_panel, sort_by_date, valid_value
+from panelflow.operators.align import (aligned_wide, build_panel, latest_revision_panel,
+                                      sort_by_date, valid_value)
 from panelflow.operators.marks import high_water_marks
 from panelflow.tables import read_table
 
@@ -51,3 +52,9 @@ def official_vs_parallel_join(spark: SparkSession, base: str) -> DataFrame:
     obs = (read_table(spark, base, "observations")
            .where(valid_value(F.col("valor")) & F.col("fecha").isNotNull()))
     return aligned_wide(obs, pair)
+
+
+def latest_value_panel(spark: SparkSession, base: str) -> DataFrame:
+    """Complete panel with one row per panel and date, each series at its latest fetch."""
+    return latest_revision_panel(read_table(spark, base, "observations"),
+                                 load_catalog(spark, base))
