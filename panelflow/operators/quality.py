@@ -58,6 +58,13 @@ def observation_quarantine(obs: DataFrame, catalog: SeriesCatalog) -> DataFrame:
             .select("obs_id", PANEL_KEY, "code", DATE_COL, VALUE_COL, "reason"))
 
 
+def valid_observations(obs: DataFrame, catalog: SeriesCatalog) -> DataFrame:
+    """Landed observations that can enter a panel, as landed (the complement of the
+    quarantine)."""
+    return obs.where(catalog.knows(F.col("code")) & F.col(DATE_COL).isNotNull()
+                     & valid_value(F.col(VALUE_COL)))
+
+
 def observation_quality_profile(obs: DataFrame, catalog: SeriesCatalog) -> DataFrame:
     """Per landed code: volume, missing dates and values, NaN, repeats, catalog membership.
 

@@ -76,14 +76,21 @@ def _by_name(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)
 
 
-def append_rows(spark: SparkSession, df: DataFrame, target: str) -> None:
-    """Append ``df`` to the target, matching columns by name. Write errors propagate."""
+def append_rows(spark: SparkSession, df: DataFrame, target: str,
+                batch_rows: int | None = None) -> None:
+    """Append ``df`` to the target, matching columns by name. Write errors propagate.
+
+    The rows land in one job commit. ``batch_rows`` caps the rows written per file (the
+    file-table counterpart of a bounded insert statement).
+    """
     columns = table_scan(spark, target).columns
-    out = _by_name(df, columns)
+    writer = _by_name(df, columns).write.mode("append")
+    if batch_rows:
+        writer = writer.option("maxRecordsPerFile", batch_rows)
     if is_path(target):
-        out.write.mode("append").parquet(target)
+        writer.parquet(target)
     else:
-        out.write.mode("append").saveAsTable(target)
+        writer.saveAsTable(target)
 
 
 def append_clustered(spark: SparkSession, df: DataFrame, target: str,

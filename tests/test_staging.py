@@ -68,3 +68,21 @@ def test_landing_twice_adds_nothing(spark, sf0001, scratch):
     assert first == again > 0
     q = spark.read.parquet(quarantine)
     assert q.count() == q.select("payload_id").distinct().count()
+
+
+def test_quarantine_and_valid_rows_partition_the_observations(spark, sf001, scratch):
+    valid, bad = os.path.join(scratch, "valid"), os.path.join(scratch, "bad")
+    q = staging.quarantine_observations(spark, sf001, valid, bad)
+    total = spark.read.parquet(f"{sf001}/observations.parquet").count()
+    assert q.count() + spark.read.parquet(valid).count() == total
+    ids = spark.read.parquet(valid).select("obs_id").intersect(q.select("obs_id"))
+    assert ids.count() == 0
+
+
+def test_staged_delta_lands_in_bounded_files(spark, sf001, scratch):
+    target = os.path.join(scratch, "target")
+    spark.read.parquet(f"{sf001}/panel_target.parquet").write.parquet(target)
+    old = set(glob.glob(f"{target}/*.parquet"))
+    staging.append_staged_delta(spark, sf001, target)
+    for f in set(glob.glob(f"{target}/*.parquet")) - old:
+        assert spark.read.parquet(f).count() <= 1000
