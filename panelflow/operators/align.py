@@ -10,7 +10,8 @@ on ``(keys, date)`` instead of a chain of joins:
 2. fold them to distinct facts with a fixed-width hash aggregation whose map-side partial
    step removes repeated landings before the first shuffle,
 3. group the distinct facts by ``(keys, date)`` into a list of ``(position, value)``,
-4. keep groups that cover every series and explode one value per series in turn.
+4. keep groups that cover every series and explode the combinations of one value per series
+   (built as one array expression, so the plan has a single generator).
 
 The first shuffle is keyed by the whole fact and the second by ``(keys, date)``, so a hot
 entity (one panel holding a large share of the rows) spreads over as many tasks as it has
@@ -71,21 +72,35 @@ def valid_facts(obs: DataFrame, catalog: SeriesCatalog, keys: tuple[str, ...] =
         F.col(value_col).cast("double").alias(VALUE_COL))
 
 
-def _series_values(facts: Column, position: int) -> Column:
-    return F.transform(F.filter(facts, lambda x: x["position"] == F.lit(position)),
-                       lambda x: x[VALUE_COL])
+def _series_values_sql(position: int) -> str:
+    return f"transform(filter(facts, f -> f.position = {position}), f -> f.{VALUE_COL})"
+
+
+def _cross_product_sql(n_series: int, outer: bool) -> str:
+    """SQL for the array of every combination of one value per series.
+
+    Built as one expression (parsed once on the JVM) rather than a chain of explodes, so a
+    wide catalog costs one generator and a short plan.
+    """
+    acc = "array(CAST(array() AS array<double>))"
+    for i in range(n_series):
+        values = _series_values_sql(i)
+        if outer:
+            values = (f"CASE WHEN size({values}) = 0 THEN array(CAST(NULL AS DOUBLE)) "
+                      f"ELSE {values} END")
+        acc = (f"flatten(transform({acc}, a{i} -> "
+               f"transform({values}, v{i} -> concat(a{i}, array(v{i})))))")
+    return acc
 
 
 def _explode_series(grouped: DataFrame, catalog: SeriesCatalog, keys: tuple[str, ...],
                     outer: bool) -> DataFrame:
-    """One row per combination of one value from each series' array."""
-    df = grouped.select(*keys, DATE_COL, *[
-        _series_values(F.col("facts"), i).alias(f"_s{i}") for i in range(catalog.size)])
-    explode = F.explode_outer if outer else F.explode
-    for i, name in enumerate(catalog.names):
-        others = [c for c in df.columns if c != f"_s{i}"]
-        df = df.select(*others, explode(F.col(f"_s{i}")).alias(name))
-    return df.select(*keys, DATE_COL, *catalog.names)
+    """One row per combination of one value from each series' list of facts."""
+    rows = grouped.select(*keys, DATE_COL,
+                          F.explode(F.expr(_cross_product_sql(catalog.size, outer)))
+                          .alias("_row"))
+    return rows.select(*keys, DATE_COL,
+                       *[F.col("_row")[i].alias(n) for i, n in enumerate(catalog.names)])
 
 
 def build_panel(obs: DataFrame, catalog: SeriesCatalog, keys: tuple[str, ...] = (PANEL_KEY,),
