@@ -44,6 +44,15 @@ DEFAULT_SERIES = (
 MAX_SERIES = 1000
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_array(values: tuple[str, ...]) -> str:
+    """A literal string array, parsed once instead of built from one call per element."""
+    return "array(" + ", ".join(_sql_string(v) for v in values) + ")"
+
+
 @dataclass(frozen=True)
 class SeriesCatalog:
     """Ordered series: ``codes[i]`` lands as column ``names[i]`` at position ``i``."""
@@ -85,14 +94,13 @@ class SeriesCatalog:
 
     def position_of(self, code: Column) -> Column:
         """Catalog position of an exact (case-sensitive, untrimmed) code; null if unknown."""
-        expr = F.when(code == F.lit(self.codes[0]), F.lit(0))
-        for i, c in enumerate(self.codes[1:], start=1):
-            expr = expr.when(code == F.lit(c), F.lit(i))
-        return expr
+        found = F.array_position(F.expr(_sql_array(self.codes)), code)
+        return F.when(found > 0, (found - 1).cast("int"))
 
     def name_of(self, position: Column) -> Column:
         """Column name for a position."""
-        return F.element_at(F.array(*[F.lit(n) for n in self.names]), position + F.lit(1))
+        return F.when(position.isNotNull(),
+                      F.element_at(F.expr(_sql_array(self.names)), position + F.lit(1)))
 
     def knows(self, code: Column) -> Column:
         return code.isin(list(self.codes))
