@@ -107,22 +107,27 @@ def unloaded_dates_behind_mark(obs: DataFrame, catalog: SeriesCatalog,
 def target_vs_panel_reconciliation(obs: DataFrame, catalog: SeriesCatalog, panels: DataFrame,
                                    target: DataFrame) -> DataFrame:
     """Per registered panel, stored dates up to the mark classified against the rebuilt
-    panel: matched, differing, extra, and complete dates never loaded."""
+    panel: matched, differing, extra, and complete dates never loaded.
+
+    Stored and rebuilt rows are tagged and unioned, then aggregated three times: by whole
+    row (does an equal pair exist?), by date, and by panel. No join is needed before the
+    final one against the registered panels.
+    """
     marks_plain = high_water_marks(target).select(PANEL_KEY, "mark")
     marks = F.broadcast(marks_plain) if fits_broadcast(marks_plain) else marks_plain
-    facts = _facts_up_to_mark(obs, catalog, marks)
-    panel = build_panel_from_facts(facts, catalog)
-    stored = target.where(F.col(PANEL_KEY).isNotNull() & F.col(DATE_COL).isNotNull())
+    panel = build_panel_from_facts(_facts_up_to_mark(obs, catalog, marks), catalog)
     measures = list(catalog.names)
-    matched = (stored.select(PANEL_KEY, DATE_COL, *measures).distinct()
-               .join(panel, [PANEL_KEY, DATE_COL, *measures], "left_semi")
-               .select(PANEL_KEY, DATE_COL).distinct().withColumn("m", F.lit(True)))
-    t_dates = stored.select(PANEL_KEY, DATE_COL).distinct().withColumn("t", F.lit(True))
-    p_dates = panel.select(PANEL_KEY, DATE_COL).distinct().withColumn("p", F.lit(True))
-    dates = (t_dates.join(p_dates, [PANEL_KEY, DATE_COL], "full")
-             .join(matched, [PANEL_KEY, DATE_COL], "left"))
-    t, p, m = (F.coalesce(F.col(c), F.lit(False)) for c in ("t", "p", "m"))
-    per_panel = dates.groupBy(PANEL_KEY).agg(
+    stored = (target.where(F.col(PANEL_KEY).isNotNull() & F.col(DATE_COL).isNotNull())
+              .select(PANEL_KEY, DATE_COL, *measures))
+    tagged = (stored.withColumn("_t", F.lit(True)).withColumn("_p", F.lit(False))
+              .unionByName(panel.withColumn("_t", F.lit(False)).withColumn("_p", F.lit(True))))
+    per_row = tagged.groupBy(PANEL_KEY, DATE_COL, *measures).agg(
+        F.bool_or("_t").alias("t"), F.bool_or("_p").alias("p"))
+    per_date = per_row.groupBy(PANEL_KEY, DATE_COL).agg(
+        F.bool_or("t").alias("t"), F.bool_or("p").alias("p"),
+        F.bool_or(F.col("t") & F.col("p")).alias("m"))
+    t, p, m = F.col("t"), F.col("p"), F.col("m")
+    per_panel = per_date.groupBy(PANEL_KEY).agg(
         F.count(F.when(t, True)).alias("target_dates"),
         F.count(F.when(t & m, True)).alias("matched_dates"),
         F.count(F.when(t & p & ~m, True)).alias("differing_dates"),
