@@ -42,7 +42,7 @@ checks AS (
          bool_or(NOT (v_type IS NULL OR v_type IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))) AS bad_value
   FROM cells GROUP BY payload_id
 ),
-judged AS (
+validated AS (
   SELECT j.*, f.date_field, f.value_field,
          CASE WHEN j.http_status IS NULL OR j.http_status <> 200 THEN 'http_status'
               WHEN NOT j.is_json THEN 'not_json'
@@ -57,6 +57,6 @@ records AS (
   SELECT c.payload_id, CAST(c.i AS INTEGER) AS ordinal, g.panel_id, g.code, g.fetched_at,
          CASE WHEN c.d_type = 'VARCHAR' AND c.d_text <> '' THEN CAST(try_strptime(c.d_text, '%Y-%m-%d') AS DATE) END AS fecha,
          CASE WHEN c.v_type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(c.v_json AS DOUBLE) END AS valor
-  FROM cells c JOIN judged g ON c.payload_id = g.payload_id WHERE g.reason IS NULL
+  FROM cells c JOIN validated g ON c.payload_id = g.payload_id WHERE g.reason IS NULL
 )
 SELECT payload_id, ordinal, panel_id, code, fecha, valor, fetched_at FROM records
