@@ -75,6 +75,8 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     splits. An input already split wider than the cluster is returned unchanged, so no
     shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
