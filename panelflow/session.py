@@ -13,11 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "panelflow",
+def build_session(master: str | None = "local[*]", app_name: str = "panelflow",
                   shuffle_partitions: int = 8, **extra: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the panel jobs are tuned for."""
+    """Create (or reuse) a session with the settings the panel jobs are tuned for.
+
+    ``master=None`` leaves the master to spark-submit or the cluster defaults.
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
