@@ -123,24 +123,28 @@ def build_panel_from_facts(facts: DataFrame, catalog: SeriesCatalog,
 
 
 def latest_revision_panel(obs: DataFrame, catalog: SeriesCatalog,
-                          keys: tuple[str, ...] = (PANEL_KEY,),
-                          order_cols: tuple[str, ...] = ("fetched_at", "obs_id")) -> DataFrame:
+                          keys: tuple[str, ...] = (PANEL_KEY,), time_col: str = "fetched_at",
+                          id_col: str = "obs_id") -> DataFrame:
     """One row per complete ``(keys, date)``: each series' most recently fetched valid value
-    (ties broken by the greater landing id). Revisions replace older values instead of
-    multiplying rows, so the date is unique.
+    (ties on the fetch time broken by the greater landing id). Revisions replace older
+    values instead of multiplying rows, so the date is unique.
 
-    Two fixed-width hash aggregations: ``max_by`` per series and date, then one column per
-    series.
+    Only fixed-width hash aggregations: the latest landing per fetch time, then the latest
+    fetch time per series and date (``max_by`` with a primitive ordering each time; a
+    struct ordering would force a sort-based aggregate), then one column per series.
     """
     position = catalog.position_of(F.col("code"))
     cond = (catalog.knows(F.col("code")) & F.col(DATE_COL).isNotNull()
             & valid_value(F.col(VALUE_COL)))
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    latest = (obs.where(cond)
-              .groupBy(*keys, DATE_COL, position.alias("position"))
-              .agg(F.max_by(F.col(VALUE_COL).cast("double"),
-                            F.struct(*[F.col(c) for c in order_cols])).alias(VALUE_COL)))
+    rows = obs.where(cond).select(*keys, DATE_COL, position.alias("position"),
+                                  F.col(VALUE_COL).cast("double").alias(VALUE_COL),
+                                  time_col, id_col)
+    per_fetch = rows.groupBy(*keys, DATE_COL, "position", time_col).agg(
+        F.max_by(VALUE_COL, id_col).alias(VALUE_COL))
+    latest = per_fetch.groupBy(*keys, DATE_COL, "position").agg(
+        F.max_by(VALUE_COL, time_col).alias(VALUE_COL))
     wide = latest.groupBy(*keys, DATE_COL).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.max(F.when(F.col("position") == i, F.col(VALUE_COL))).alias(n)
