@@ -81,18 +81,19 @@ class LogBilinear:
         self.tables = np.random.default_rng(5).normal(0, 0.1, (3, CLASSES, SIZE + 1))
         self.tables[:2, :, -1] = 1 / 2  # both context vectors together give the bias a factor 1
         self.tables[2, :, -1] = np.log(shares)
-        self.squares = np.full(self.tables.shape, 1e-2)
+        self.tables = self.tables.astype(np.float32)
+        self.squares = np.full(self.tables.shape, 1e-2, np.float32)
 
     def train(self, tokens: np.ndarray, one: np.ndarray, two: np.ndarray,
               random: np.random.Generator) -> None:
         """One step of noise-contrastive estimation for each batch of tokens."""
+        level = np.log(NOISE * self.noise).astype(np.float32)
         for low in range(0, len(tokens), BATCH):
             w, a, b = (x[low:low + BATCH] for x in (tokens, one, two))
             noise = random.choice(CLASSES, NOISE, p=self.noise)
             hidden = self.tables[0, a] + self.tables[1, b]
             true, false = self.tables[2, w], self.tables[2, noise]
-            level = np.log(NOISE * self.noise)
-            up = 1 / (1 + np.exp((hidden * true).sum(axis=1) - level[w]))
+            up = 1 / (1 + np.exp(np.einsum("ij,ij->i", hidden, true) - level[w]))
             down = 1 / (1 + np.exp(level[noise] - hidden @ false.T))
             pull = up[:, None] * true - down @ false
             pull[:, -1] = 0
@@ -101,11 +102,11 @@ class LogBilinear:
                 self._step(table, at, slope)
 
     def _step(self, table: int, at: np.ndarray, slope: np.ndarray) -> None:
-        places = at[:, None] * (SIZE + 1) + np.arange(SIZE + 1)
-        total = np.bincount(places.ravel(), slope.ravel(), CLASSES * (SIZE + 1)).reshape(
-            CLASSES, SIZE + 1)
-        self.squares[table] += total**2
-        self.tables[table] += RATE * total / np.sqrt(self.squares[table])
+        order = np.argsort(at.astype(np.int16), kind="stable")
+        classes, begins = np.unique(at[order], return_index=True)
+        total = np.add.reduceat(slope[order], begins, axis=0)
+        self.squares[table, classes] += total**2
+        self.tables[table, classes] += RATE * total / np.sqrt(self.squares[table, classes])
 
     def normalisers(self) -> np.ndarray:
         """The logarithm of the sum over all classes, for each pair of context classes."""
@@ -187,7 +188,7 @@ def train_model(rows: DataFrame, vocabulary: Broadcast, class_counts: np.ndarray
                 flat = own.tables.reshape(-1, SIZE + 1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(len(flat))), pa.array(np.full(len(flat), float(seen))),
-                     pa.array(list(flat))], names=["at", "seen", "vector"])
+                     pa.array(list(flat.astype(np.float64)))], names=["at", "seen", "vector"])
 
         means = [F.sum(F.col("vector")[k] * F.col("seen")) / F.sum("seen") for k in columns]
         for at, *vector in rows.filter("train").select("text").mapInArrow(
@@ -204,6 +205,8 @@ def rare_words(rows: DataFrame, vocabulary: Broadcast, parts: int) -> DataFrame:
     ``known`` (how many were in training). The others hold, for a class -1 - ``row``, the number
     of different training words in ``known``.
     """
+    reply = {"ids": np.int64, "logs": np.float64, "known": np.uint32}
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=1 << 24):
             words, ranks, classes, first = vocabulary.value.read(batch.column("text"))
@@ -233,24 +236,32 @@ def rare_words(rows: DataFrame, vocabulary: Broadcast, parts: int) -> DataFrame:
         words, learnt, classes = (np.concatenate(sent[i]) for i in range(3))
         unique, at, back = np.unique(words, return_index=True, return_inverse=True)
         count = np.bincount(back, learnt, len(unique))
-        rows, logs, known, low = [], [], [], 0
+        distinct = np.bincount(classes[at], count > 0, SUFFIX_CLASSES)
+        replies, low = [(-1 - part.column("part")[0].as_py(), -1 - np.arange(SUFFIX_CLASSES),
+                         np.zeros(SUFFIX_CLASSES), distinct)], 0
         for _, _, _, many, ids, doc, times in zip(*sent):
             c = np.repeat(count[back[low:low + len(many)]], many)
             low += len(many)
-            rows.append(ids)
-            logs.append(np.bincount(doc, times * np.log10(c + 0.5), len(ids)))
-            known.append(np.bincount(doc, times * (c > 0), len(ids)))
-        distinct = np.bincount(classes[at], count > 0, SUFFIX_CLASSES)
-        rows.append(-1 - np.arange(SUFFIX_CLASSES))
-        logs.append(np.zeros(SUFFIX_CLASSES))
-        known.append(distinct)
-        return pa.table({"row": np.concatenate(rows), "logs": np.concatenate(logs),
-                         "known": np.concatenate(known).astype(np.int64)})
+            own = np.unique(doc)
+            replies.append((ids[0], ids[own], *(np.bincount(doc, times * x, len(ids))[own]
+                                                for x in (np.log10(c + 0.5), c > 0))))
+        return pa.table({"home": [r[0] for r in replies]} | {
+            name: [r[k].astype(kind).tobytes() for r in replies]
+            for k, (name, kind) in enumerate(reply.items(), 1)})
+
+    def gather(home: pa.Table) -> pa.Table:
+        ids, logs, known = (np.concatenate([np.frombuffer(x, kind) for x in home.column(
+            name).to_pylist()]) for name, kind in reply.items())
+        unique, back = np.unique(ids, return_inverse=True)
+        return pa.table({"row": unique, "logs": np.bincount(back, logs, len(unique)),
+                         "known": np.bincount(back, known, len(unique)).astype(np.int64)})
 
     packed = rows.select("row", "train", "text").mapInArrow(
         send, "part long, " + ", ".join(f"c{i} binary" for i in range(7)))
-    return packed.groupBy("part").applyInArrow(meet, "row long, logs double, known long").groupBy(
-        "row").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known"))
+    replies = packed.groupBy("part").applyInArrow(
+        meet, "home long, ids binary, logs binary, known binary")
+    return replies.groupBy("home").applyInArrow(
+        gather, "row long, logs double, known long").groupBy("row").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
