@@ -11,16 +11,19 @@ SPANISH_MONTHS = ("Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio", "Julio"
 
 # Year-month-day with or without zero padding of month and day.
 DATE_PATTERN = "yyyy-M-d"
+DATE_TEXT = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 
 def parse_date(col: Column) -> Column:
     """Parse year-month-day text; empty text and null give null, other bad text fails."""
-    return F.to_date(F.nullif(col, F.lit("")), DATE_PATTERN)
+    text = F.when(col.rlike(DATE_TEXT) | (col == ""), col).otherwise(
+        F.concat(F.lit("not a y-m-d date: "), col))
+    return F.to_date(F.nullif(text, F.lit("")), DATE_PATTERN)
 
 
 def try_parse_date(col: Column) -> Column:
     """Like ``parse_date`` but bad text (e.g. ``2023-02-30``) gives null instead of failing."""
-    return F.try_to_date(F.nullif(col, F.lit("")), F.lit(DATE_PATTERN))
+    return F.try_to_date(F.when(col.rlike(DATE_TEXT), col), DATE_PATTERN)
 
 
 def format_date(col: Column) -> Column:
@@ -28,12 +31,6 @@ def format_date(col: Column) -> Column:
     return F.date_format(col, "yyyy-MM-dd")
 
 
-def date_parts(col: Column | None = None) -> dict[str, Column]:
-    """Day, month and year of a date column (today when omitted)."""
-    col = F.current_date() if col is None else col
-    return {"day": F.dayofmonth(col), "month": F.month(col), "year": F.year(col)}
-
-
 def month_name_es(col: Column) -> Column:
     """Capitalised Spanish name of the date's month."""
     return F.element_at(F.array(*[F.lit(m) for m in SPANISH_MONTHS]), F.month(col))

@@ -39,14 +39,6 @@ def valid_value(col: Column) -> Column:
     return col.isNotNull() & ~F.isnan(col)
 
 
-def rename_positional(df: DataFrame, names: list[str] | tuple[str, ...]) -> DataFrame:
-    """Name columns by position (the first is the date, the second the value, ...),
-    whatever they were called."""
-    if len(names) != len(df.columns):
-        raise ValueError(f"expected {len(df.columns)} names, got {len(names)}")
-    return df.toDF(*names)
-
-
 def label_series(obs: DataFrame, catalog: SeriesCatalog, code_col: str = "code") -> DataFrame:
     """Attach each observation's catalog ``position`` and column name ``series``.
 

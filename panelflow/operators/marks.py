@@ -6,9 +6,7 @@ an anti-join: revisions and backfills dated at or before the mark never load.
 
 Marks are one row per panel. They are joined against observations *before* the panel is
 aggregated (each panel row depends on one date only, so this is exact), which prunes
-everything already loaded before the shuffle. The marks side is broadcast only after its row
-count is checked; beyond the limit the filter is applied after aggregation with a shuffle
-join, where adaptive execution splits a hot panel's partition.
+everything already loaded before the shuffle. Spark chooses the join by the marks' size.
 """
 
 from __future__ import annotations
@@ -19,15 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.catalog import DATE_COL, PANEL_KEY, SeriesCatalog
-from panelflow.operators.align import build_panel, build_panel_from_facts, valid_facts
-
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
+from panelflow.operators.align import build_panel_from_facts, valid_facts
 
 def high_water_marks(target: DataFrame, keys: tuple[str, ...] = (PANEL_KEY,),
                      date_col: str = DATE_COL) -> DataFrame:
@@ -39,16 +29,6 @@ def high_water_marks(target: DataFrame, keys: tuple[str, ...] = (PANEL_KEY,),
             .agg(F.max(date_col).alias("mark"), F.count(F.lit(1)).alias("target_rows")))
 
 
-def high_water_mark(target: DataFrame, date_col: str = DATE_COL) -> DataFrame:
-    """Single-panel mark: one row ``(mark)``, null for an empty table."""
-    return target.agg(F.max(date_col).alias("mark"))
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    """One row ``(n_rows)``."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows"))
-
-
 def after_mark(date: Column, mark: Column) -> Column:
     """Rows to load: everything when the mark is null, else dates strictly after it."""
     return mark.isNull() | (date > mark)
@@ -61,33 +41,15 @@ def filter_after(df: DataFrame, mark: dt.date | None, date_col: str = DATE_COL)
     return df.where(F.col(date_col) > F.lit(mark))
 
 
-def rows_after_marks(panel: DataFrame, marks: DataFrame,
-                     keys: tuple[str, ...] = (PANEL_KEY,)) -> DataFrame:
-    """Panel rows after their key's mark, or all of a key's rows when it has no mark."""
-    cols = panel.columns
-    marks = marks.select(*keys, "mark")
-    if fits_broadcast(marks):
-        marks = F.broadcast(marks)
-    return (panel.join(marks, list(keys), "left")
-            .where(after_mark(F.col(DATE_COL), F.col("mark"))).select(*cols))
-
-
 def new_panel_rows(obs: DataFrame, catalog: SeriesCatalog, marks: DataFrame,
-                   keys: tuple[str, ...] = (PANEL_KEY,), how: str = "left",
-                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   keys: tuple[str, ...] = (PANEL_KEY,), how: str = "left") -> DataFrame:
     """The complete panel rows the next load appends, built from observations.
 
     ``marks`` holds ``(*keys, mark)``. With ``how="left"`` keys absent from it load
     everything; with ``how="inner"`` only keys listed in it load (a load plan of registered
-    panels). With a checked-small marks table the mark filter runs on the facts before
-    aggregation; otherwise the panel is built first and filtered by a shuffle join.
+    panels). The mark filter runs on the facts, before they are aggregated.
     """
-    marks = marks.select(*keys, "mark")
-    if fits_broadcast(marks, max_broadcast_rows):
-        facts = (valid_facts(obs, catalog, keys)
-                 .join(F.broadcast(marks), list(keys), how)
-                 .where(after_mark(F.col(DATE_COL), F.col("mark"))).drop("mark"))
-        return build_panel_from_facts(facts, catalog, keys)
-    panel = build_panel(obs, catalog, keys)
-    return (panel.join(marks, list(keys), how)
-            .where(after_mark(F.col(DATE_COL), F.col("mark"))).drop("mark"))
+    facts = (valid_facts(obs, catalog, keys)
+             .join(marks.select(*keys, "mark"), list(keys), how)
+             .where(after_mark(F.col(DATE_COL), F.col("mark"))).drop("mark"))
+    return build_panel_from_facts(facts, catalog, keys)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelflow.catalog import DATE_COL, PANEL_KEY, VALUE_COL, SeriesCatalog
 from panelflow.functions.dates import format_date, month_name_es, spanish_label
 from panelflow.operators.align import build_panel_from_facts, valid_facts
-from panelflow.operators.marks import fits_broadcast, high_water_marks
+from panelflow.operators.marks import high_water_marks
 from panelflow.operators.quality import date_coverage
 
 
@@ -62,8 +62,7 @@ def spanish_date_labels(target: DataFrame) -> DataFrame:
 
 
 def _marks(target: DataFrame) -> DataFrame:
-    marks = high_water_marks(target).select(PANEL_KEY, "mark")
-    return F.broadcast(marks) if fits_broadcast(marks) else marks
+    return high_water_marks(target).select(PANEL_KEY, "mark")
 
 
 def _facts_up_to_mark(obs: DataFrame, catalog: SeriesCatalog, marks: DataFrame) -> DataFrame:
@@ -113,9 +112,7 @@ def target_vs_panel_reconciliation(obs: DataFrame, catalog: SeriesCatalog, panel
     row (does an equal pair exist?), by date, and by panel. No join is needed before the
     final one against the registered panels.
     """
-    marks_plain = high_water_marks(target).select(PANEL_KEY, "mark")
-    marks = F.broadcast(marks_plain) if fits_broadcast(marks_plain) else marks_plain
-    panel = build_panel_from_facts(_facts_up_to_mark(obs, catalog, marks), catalog)
+    panel = build_panel_from_facts(_facts_up_to_mark(obs, catalog, _marks(target)), catalog)
     measures = list(catalog.names)
     stored = (target.where(F.col(PANEL_KEY).isNotNull() & F.col(DATE_COL).isNotNull())
               .select(PANEL_KEY, DATE_COL, *measures))

@@ -14,21 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = "local[*]", app_name: str = "panelflow",
-                  shuffle_partitions: int = 8, **extra: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, **extra: str) -> SparkSession:
     """Create (or reuse) a session with the settings the panel jobs are tuned for.
 
-    ``master=None`` leaves the master to spark-submit or the cluster defaults.
+    ``master=None`` leaves the master to spark-submit or the cluster defaults, and so does
+    ``shuffle_partitions=None`` for the number of shuffle partitions.
     """
     builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
         builder.appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in extra.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -70,18 +72,3 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's cores when the input has fewer partitions than that.
-
-    For CPU-heavy per-row work (such as parsing JSON bodies) on inputs read as a few large
-    splits. An input already split wider than the cluster is returned unchanged, so no
-    shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

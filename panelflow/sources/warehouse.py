@@ -46,7 +46,7 @@ def create_table(spark: SparkSession, target: str, schema: T.StructType) -> bool
     if target_exists(spark, target):
         return False
     if is_path(target):
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(target)
+        spark.createDataFrame([], schema).write.mode("append").parquet(target)
     else:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({_ddl(schema)}) USING parquet")
     return True
@@ -66,27 +66,28 @@ def cluster_by_date(df: DataFrame, date_col: str = DATE_COL,
     return ranged.sortWithinPartitions(F.col(date_col))
 
 
-def _by_name(df: DataFrame, columns: list[str]) -> DataFrame:
+def _by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
+    columns = schema.names
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"rows to append lack target columns {missing}")
     extra = [c for c in df.columns if c not in columns]
     if extra:
         raise ValueError(f"rows to append have columns the target lacks: {extra}")
+    wrong = [f"{f.name} is {df.schema[f.name].dataType.simpleString()}, not "
+             f"{f.dataType.simpleString()}" for f in schema.fields
+             if df.schema[f.name].dataType.simpleString() != f.dataType.simpleString()]
+    if wrong:
+        raise ValueError(f"rows to append have other types than the target: {wrong}")
     return df.select(*columns)
 
 
-def append_rows(spark: SparkSession, df: DataFrame, target: str,
-                batch_rows: int | None = None) -> None:
+def append_rows(spark: SparkSession, df: DataFrame, target: str) -> None:
     """Append ``df`` to the target, matching columns by name. Write errors propagate.
 
-    The rows land in one job commit. ``batch_rows`` caps the rows written per file (the
-    file-table counterpart of a bounded insert statement).
+    Names and types are checked before anything is written. The rows land in one job commit.
     """
-    columns = table_scan(spark, target).columns
-    writer = _by_name(df, columns).write.mode("append")
-    if batch_rows:
-        writer = writer.option("maxRecordsPerFile", batch_rows)
+    writer = _by_name(df, table_scan(spark, target).schema).write.mode("append")
     if is_path(target):
         writer.parquet(target)
     else:

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.catalog import PANEL_KEY, load_catalog
 from panelflow.operators.marks import high_water_marks
-from panelflow.session import stage_table, work_path
-from panelflow.sources.warehouse import table_scan
+from panelflow.session import work_path
+from panelflow.sources.warehouse import table_scan, target_exists
 from panelflow.streaming import panel_stream as ps
-from panelflow.tables import read_table
+from panelflow.tables import read_table, table_path
 
 
 def _stream(spark: SparkSession, base: str, name: str,
             files_per_batch: int | None = None) -> DataFrame:
-    schema = read_table(spark, base, name).schema
-    return ps.observation_stream(spark, base, schema, f"{name}.parquet", files_per_batch)
+    """Stream a table, stored as one file or as a folder of files."""
+    return ps.observation_stream(spark, table_path(base, name),
+                                 read_table(spark, base, name).schema, files_per_batch)
 
 
 def streaming_complete_panel(spark: SparkSession, base: str, sink: str | None = None,
@@ -42,12 +43,19 @@ def streaming_latest_complete_date(spark: SparkSession, base: str, sink: str | N
 
 def streaming_incremental_append(spark: SparkSession, base: str, target: str,
                                  checkpoint: str | None = None) -> DataFrame:
-    """Append complete rows after each panel's mark (fixed at start) as they arrive."""
-    marks = stage_table(high_water_marks(table_scan(spark, target)).select(PANEL_KEY, "mark"),
-                        "stream_marks")
+    """Append complete rows after each panel's mark as they arrive.
+
+    The marks are those of the stream's first start. They are kept beside the checkpoint, so a
+    restarted stream still loads dates that become complete behind newer ones.
+    """
+    checkpoint = checkpoint or work_path(spark, "append_ckpt")
+    kept = f"{checkpoint.rstrip('/')}_marks"
+    if not target_exists(spark, kept):
+        high_water_marks(table_scan(spark, target)).select(PANEL_KEY, "mark").write.mode(
+            "append").parquet(kept)
+    marks = spark.read.parquet(kept)
     return ps.incremental_append_stream(spark, _stream(spark, base, "observations"),
-                                        load_catalog(spark, base), marks, target,
-                                        checkpoint or work_path(spark, "append_ckpt"))
+                                        load_catalog(spark, base), marks, target, checkpoint)
 
 
 def streaming_late_rows(spark: SparkSession, base: str, folder: str, delay_days: int = 30,

@@ -29,18 +29,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panelflow.catalog import DATE_COL, PANEL_KEY, VALUE_COL, SeriesCatalog
 from panelflow.operators.align import valid_facts
-from panelflow.operators.marks import after_mark, fits_broadcast
+from panelflow.operators.marks import after_mark
 
 FACT_STATE = T.StructType([T.StructField("positions", T.ArrayType(T.IntegerType())),
                            T.StructField("valores", T.ArrayType(T.DoubleType()))])
 
 
 def observation_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                       name: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (only ``name`` when given) as they appear."""
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``folder``, or one file, as they appear."""
     reader = spark.readStream.schema(schema)
-    if name:
-        reader = reader.option("pathGlobFilter", name)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -124,8 +122,7 @@ def incremental_append_stream(spark: SparkSession, observations: DataFrame,
     from panelflow.sources.warehouse import append_rows, table_scan
 
     marks = marks.select(PANEL_KEY, "mark")
-    marks_side = F.broadcast(marks) if fits_broadcast(marks) else marks
-    facts = (valid_facts(observations, catalog).join(marks_side, PANEL_KEY, "left")
+    facts = (valid_facts(observations, catalog).join(marks, PANEL_KEY, "left")
              .where(after_mark(F.col(DATE_COL), F.col("mark"))).drop("mark"))
     columns = table_scan(spark, target).columns
 

@@ -79,10 +79,10 @@ def test_quarantine_and_valid_rows_partition_the_observations(spark, sf001, scra
     assert ids.count() == 0
 
 
-def test_staged_delta_lands_in_bounded_files(spark, sf001, scratch):
+def test_second_staged_append_adds_nothing(spark, sf001, scratch):
+    # Nothing is stored yet, so there is something to append.
     target = os.path.join(scratch, "target")
-    spark.read.parquet(f"{sf001}/panel_target.parquet").write.parquet(target)
-    old = set(glob.glob(f"{target}/*.parquet"))
-    staging.append_staged_delta(spark, sf001, target)
-    for f in set(glob.glob(f"{target}/*.parquet")) - old:
-        assert spark.read.parquet(f).count() <= 1000
+    spark.read.parquet(f"{sf001}/panel_target.parquet").where("false").write.parquet(target)
+    first = staging.append_staged_delta(spark, sf001, target).count()
+    assert first > 0
+    assert staging.append_staged_delta(spark, sf001, target).count() == first

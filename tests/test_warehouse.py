@@ -39,3 +39,23 @@ def test_jdbc_errors_never_show_credentials():
     text = "login failed for jdbc:postgresql://h/db?password=s3cr3t-made-up user loader"
     clean = warehouse._redact(text, warehouse._secrets(props) + ["jdbc:postgresql://h/db"])
     assert "s3cr3t-made-up" not in clean
+
+
+def test_wrong_types_are_refused_and_empty_folders_become_tables(spark, scratch):
+    target = os.path.join(scratch, "empty")
+    os.makedirs(target)
+    assert warehouse.create_table(spark, target, spark.createDataFrame([], "a long").schema)
+    with pytest.raises(ValueError, match="types"):
+        warehouse.append_rows(spark, spark.createDataFrame([("1",)], "a string"), target)
+    assert warehouse.table_scan(spark, target).count() == 0
+
+
+def test_shuffle_partitions_are_left_alone_unless_given(spark):
+    from panelflow.session import build_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "400")
+        assert build_session(None).conf.get("spark.sql.shuffle.partitions") == "400"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
