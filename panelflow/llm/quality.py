@@ -5,13 +5,15 @@ document an importance weight, the ratio of its two likelihoods (Xie et al., 202
 Gumbel noise to the logarithms and keeping the ``k`` largest sums draws ``k`` documents without
 replacement in proportion to their weights.
 
-The n-grams are words, and pairs of neighbouring word shapes: the kinds of a word's first,
-second and last character and whether it repeats the word before. Counts go to ``BUCKETS``
-hashed buckets. The target model is smoothed towards that of all text.
+The n-grams are pairs of neighbouring word shapes: the kinds of a word's first, second and
+last character and whether it repeats the word before. Unlike the words themselves, shapes are
+few enough to learn from some hundred documents. Counts go to ``BUCKETS`` hashed buckets. The
+target model is smoothed towards that of all text.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +25,10 @@ from panelflow.llm.words import mixed, slices, text_bytes, text_rows, unused_nam
 from panelflow.session import stage_table
 from panelflow.tables import read_table
 
-BUCKETS = 1 << 13
+BUCKETS = 1 << 12
 PSEUDO_COUNT = 32
 LABELLED_ROWS = 20_000
+LEAST_CHANCE = 0.01
 HISTOGRAM_BINS = 1_000
 SCORE_SCHEMA = "row long, doc_id long, n_words long, log_weight double"
 
@@ -39,7 +42,7 @@ _KIND[[ord(c) for c in "-/_()"]] = 5
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The two buckets of every word, and each text's first word with their number last."""
+    """The bucket of every word, and each text's first word with their number last."""
     words, begin, end, first = word_spans(texts)
     data, _ = text_bytes(texts)
     again = np.zeros(len(words), np.uint64)
@@ -51,9 +54,7 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     before[1:] = shape[:-1]
     starts = first[:-1][first[:-1] < len(words)]
     before[starts] = 1024
-    half = np.uint64(BUCKETS // 2)
-    return np.stack([words % half, mixed(before * np.uint64(2048) + shape) % half + half]).astype(
-        np.int64), first
+    return (mixed(before * np.uint64(2048) + shape) % np.uint64(BUCKETS)).astype(np.int64), first
 
 
 def _model_counts(docs: DataFrame, good: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,10 +65,10 @@ def _model_counts(docs: DataFrame, good: list[int]) -> tuple[np.ndarray, np.ndar
         total = np.zeros((2, BUCKETS), np.int64)
         for batch in slices(batches):
             buckets, first = features(batch.column("text"))
-            total[0] += np.bincount(buckets.ravel(), minlength=BUCKETS)
+            total[0] += np.bincount(buckets, minlength=BUCKETS)
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             mask = np.repeat(np.isin(ids, wanted.value), np.diff(first))
-            total[1] += np.bincount(buckets[:, mask].ravel(), minlength=BUCKETS)
+            total[1] += np.bincount(buckets[mask], minlength=BUCKETS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(BUCKETS)), pa.array(total[0]), pa.array(total[1])],
             names=["bucket", "raw", "target"])
@@ -104,7 +105,7 @@ def importance(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             buckets, first = features(batch.column("text"))
-            sums = np.concatenate(([0.0], np.cumsum(ratios.value[buckets].sum(axis=0))))
+            sums = np.concatenate(([0.0], np.cumsum(ratios.value[buckets])))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(np.diff(first)),
                  pa.array(sums[first[1:]] - sums[first[:-1]])],
@@ -143,8 +144,8 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> float:
 def resample(docs: DataFrame, labels: DataFrame, keep: int | None = None) -> DataFrame:
     """The documents drawn: ``row``, ``doc_id``, ``n_words``, ``log_weight`` and ``sum_key``.
 
-    ``keep`` defaults to the expected number of good documents, given the weights and the share
-    of good ones among the labelled. Ties at the last place all stay. Noise depends on
+    ``keep`` defaults to the number of documents whose chance of being good, given the weights
+    and the share of good ones among the labelled, is ``LEAST_CHANCE`` or more. Ties at the last place all stay. Noise depends on
     ``doc_id`` alone, so runs repeat. Documents without words are never drawn. Without
     labelled documents all weights are equal and all others stay.
     """
@@ -153,8 +154,7 @@ def resample(docs: DataFrame, labels: DataFrame, keep: int | None = None) -> Dat
     keyed = stage_table(scored.filter("n_words > 0").withColumn(
         "sum_key", F.col("log_weight") - F.log(-F.log(uniform))), "weights")
     if keep is None:
-        odds = F.least(F.lit(1.0), F.exp(F.least("log_weight", F.lit(50.0))) * (share or 1.0))
-        keep = round(keyed.agg(F.sum(odds)).first()[0] or 0)
+        keep = keyed.filter(F.col("log_weight") >= math.log(LEAST_CHANCE / (share or 1.0))).count()
     return keyed.filter(F.col("sum_key") >= kth_largest(keyed, "sum_key", keep))
 
 
