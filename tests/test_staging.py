@@ -80,9 +80,14 @@ def test_quarantine_and_valid_rows_partition_the_observations(spark, sf001, scra
 
 
 def test_second_staged_append_adds_nothing(spark, sf001, scratch):
-    # Nothing is stored yet, so there is something to append.
-    target = os.path.join(scratch, "target")
-    spark.read.parquet(f"{sf001}/panel_target.parquet").where("false").write.parquet(target)
-    first = staging.append_staged_delta(spark, sf001, target).count()
-    assert first > 0
-    assert staging.append_staged_delta(spark, sf001, target).count() == first
+    # Two complete dates, made up for the test, and a target without rows.
+    base, target = os.path.join(scratch, "data"), os.path.join(scratch, "target")
+    catalog = spark.read.parquet(f"{sf001}/series_catalog.parquet")
+    catalog.write.parquet(f"{base}/series_catalog.parquet")
+    body = '[{"d": "2024-03-01", "v": 1.5}, {"d": "2024-03-02", "v": 2.5}]'
+    landed = spark.read.parquet(f"{sf001}/api_payloads.parquet").schema
+    rows = [(i, 7, r.code, dt.datetime(2024, 4, 1), 200, body)
+            for i, r in enumerate(catalog.collect())]
+    spark.createDataFrame(rows, landed).write.parquet(f"{base}/api_payloads.parquet")
+    assert staging.append_staged_delta(spark, base, target).count() == 2
+    assert staging.append_staged_delta(spark, base, target).count() == 2
