@@ -132,7 +132,7 @@ def target_vs_panel_reconciliation(obs: DataFrame, catalog: SeriesCatalog, panel
         F.count(F.when(~t & p, True)).alias("unloaded_dates"))
     counts = ["target_dates", "matched_dates", "differing_dates", "extra_dates",
               "unloaded_dates"]
-    return (panels.select(PANEL_KEY).join(marks_plain, PANEL_KEY, "left")
+    return (panels.select(PANEL_KEY).join(_marks(target), PANEL_KEY, "left")
             .join(per_panel, PANEL_KEY, "left")
             .select(PANEL_KEY, "mark",
                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]))
