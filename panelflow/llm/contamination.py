@@ -115,7 +115,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ).distinct(), "places")
     lists = places.groupBy("row").agg(
         F.collect_set(F.struct("item", "n_words", "start")).alias("places"))
-    windows = rows.join(lists, "row").withColumn("words", words_of(F.col("text"))).select(
+    # The few lists are hashed; texts are dealt out once, unsorted, at every corpus size.
+    windows = rows.join(lists.hint("shuffle_hash"), "row").withColumn("words", words_of(F.col("text"))).select(
             "row", "doc_id", "words", F.inline("places"))
     latest = F.greatest(F.size("words") - F.col("n_words"), F.lit(0))
     windows = windows.withColumn("start", F.greatest(F.least("start", latest), F.lit(0)))
