@@ -10,8 +10,8 @@ on ``(keys, date)`` instead of a chain of joins:
 2. fold them to distinct facts with a fixed-width hash aggregation whose map-side partial
    step removes repeated landings before the first shuffle,
 3. group the distinct facts by ``(keys, date)`` into a list of ``(position, value)``,
-4. keep groups that cover every series and explode the combinations of one value per series
-   (built as one array expression, so the plan has a single generator).
+4. keep groups that cover every series and explode the combinations of one value per series,
+   a few series at a time.
 
 The first shuffle is keyed by the whole fact and the second by ``(keys, date)``, so a hot
 entity (one panel holding a large share of the rows) spreads over as many tasks as it has
@@ -33,6 +33,8 @@ from pyspark.sql import functions as F
 
 from panelflow.catalog import DATE_COL, PANEL_KEY, VALUE_COL, SeriesCatalog
 
+SERIES_PER_STEP = 6
+
 
 def valid_value(col: Column) -> Column:
     """A value that can enter a panel cell: not null and not NaN."""
@@ -68,14 +70,10 @@ def _series_values_sql(position: int) -> str:
     return f"transform(filter(facts, f -> f.position = {position}), f -> f.{VALUE_COL})"
 
 
-def _cross_product_sql(n_series: int, outer: bool) -> str:
-    """SQL for the array of every combination of one value per series.
-
-    Built as one expression (parsed once on the JVM) rather than a chain of explodes, so a
-    wide catalog costs one generator and a short plan.
-    """
+def _cross_product_sql(positions: range, outer: bool) -> str:
+    """SQL for the array of every combination of one value for each series of ``positions``."""
     acc = "array(CAST(array() AS array<double>))"
-    for i in range(n_series):
+    for i in positions:
         values = _series_values_sql(i)
         if outer:
             values = (f"CASE WHEN size({values}) = 0 THEN array(CAST(NULL AS DOUBLE)) "
@@ -87,12 +85,18 @@ def _cross_product_sql(n_series: int, outer: bool) -> str:
 
 def _explode_series(grouped: DataFrame, catalog: SeriesCatalog, keys: tuple[str, ...],
                     outer: bool) -> DataFrame:
-    """One row per combination of one value from each series' list of facts."""
-    rows = grouped.select(*keys, DATE_COL,
-                          F.explode(F.expr(_cross_product_sql(catalog.size, outer)))
-                          .alias("_row"))
-    return rows.select(*keys, DATE_COL,
-                       *[F.col("_row")[i].alias(n) for i, n in enumerate(catalog.names)])
+    """One row per combination of one value from each series' list of facts.
+
+    Series are combined ``SERIES_PER_STEP`` at a time, so a date with many conflicting values
+    streams out as rows and its whole product is never held in one array.
+    """
+    rows = grouped
+    for low in range(0, catalog.size, SERIES_PER_STEP):
+        some = range(low, min(low + SERIES_PER_STEP, catalog.size))
+        rows = rows.withColumn(f"_row{low}", F.explode(F.expr(_cross_product_sql(some, outer))))
+    return rows.select(*keys, DATE_COL, *[
+        F.col(f"_row{i - i % SERIES_PER_STEP}")[i % SERIES_PER_STEP].alias(n)
+        for i, n in enumerate(catalog.names)])
 
 
 def build_panel(obs: DataFrame, catalog: SeriesCatalog, keys: tuple[str, ...] = (PANEL_KEY,),
@@ -107,11 +111,32 @@ def build_panel(obs: DataFrame, catalog: SeriesCatalog, keys: tuple[str, ...] =
 def build_panel_from_facts(facts: DataFrame, catalog: SeriesCatalog,
                            keys: tuple[str, ...] = (PANEL_KEY,)) -> DataFrame:
     """``build_panel`` over facts already shaped ``(*keys, fecha, position, valor)``."""
-    grouped = (facts.distinct().groupBy(*keys, DATE_COL)
-               .agg(F.collect_list(F.struct("position", VALUE_COL)).alias("facts"))
-               .where(F.size(F.array_distinct(F.transform("facts", lambda x: x["position"])))
-                      == F.lit(catalog.size)))
-    return _explode_series(grouped, catalog, keys, outer=False)
+    return _explode_series(complete_date_facts(facts, catalog, keys), catalog, keys, outer=False)
+
+
+def complete_date_facts(facts: DataFrame, catalog: SeriesCatalog,
+                        keys: tuple[str, ...] = (PANEL_KEY,)) -> DataFrame:
+    """``(*keys, fecha, facts)`` for every date on which all series have values, ``facts``
+    being the distinct ``(position, valor)`` pairs."""
+    return (facts.distinct().groupBy(*keys, DATE_COL)
+            .agg(F.collect_list(F.struct("position", VALUE_COL)).alias("facts"))
+            .where(F.size(F.array_distinct(F.transform("facts", lambda x: x["position"])))
+                   == F.lit(catalog.size)))
+
+
+def present_series(catalog: SeriesCatalog) -> list[Column]:
+    """Aggregates over facts that mark the series present in bit masks ``mask0``, ``mask1``, ...
+    of 64 series each."""
+    return [F.bit_or(F.expr(f"CASE WHEN position DIV 64 = {k} THEN "
+                            "shiftleft(CAST(1 AS BIGINT), position % 64) END")).alias(f"mask{k}")
+            for k in range((catalog.size + 63) // 64)]
+
+
+def all_present(catalog: SeriesCatalog) -> Column:
+    """Whether the masks of ``present_series`` hold every series."""
+    counts = [F.coalesce(F.bit_count(f"mask{k}"), F.lit(0))
+              for k in range((catalog.size + 63) // 64)]
+    return reduce(lambda a, b: a + b, counts, F.lit(0)) == F.lit(catalog.size)
 
 
 def latest_revision_panel(obs: DataFrame, catalog: SeriesCatalog,

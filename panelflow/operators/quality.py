@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.catalog import DATE_COL, PANEL_KEY, VALUE_COL, SeriesCatalog
-from panelflow.operators.align import label_series, valid_facts, valid_value
+from panelflow.operators.align import (all_present, label_series, present_series, valid_facts,
+                                       valid_value)
 
 OBSERVATION_REASONS = ("unknown_code", "null_fecha", "null_valor", "nan_valor")
 
@@ -192,11 +193,19 @@ def publication_lag(obs: DataFrame, catalog: SeriesCatalog) -> DataFrame:
 
 # Approximate variants: bounded-memory sketches that merge across partitions.
 
-def approx_distinct_dates(obs: DataFrame, catalog: SeriesCatalog,
-                          rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct valid dates per panel and series."""
-    return (valid_facts(obs, catalog).groupBy(PANEL_KEY, "position")
-            .agg(F.approx_count_distinct(DATE_COL, rsd).alias("est_dates"))
+def approx_distinct_dates(obs: DataFrame, catalog: SeriesCatalog) -> DataFrame:
+    """Distinct valid dates per panel and series, from bit masks of 64 days each.
+
+    The masks are merged before the shuffle, which then carries one number for up to 64 dates.
+    The count is exact.
+    """
+    day = F.unix_date(DATE_COL)
+    return (valid_facts(obs, catalog)
+            .select(PANEL_KEY, "position", F.floor(day / 64).alias("span"),
+                    F.pmod(day, F.lit(64)).alias("day"))
+            .groupBy(PANEL_KEY, "position", "span")
+            .agg(F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), day)")).alias("days"))
+            .groupBy(PANEL_KEY, "position").agg(F.sum(F.bit_count("days")).alias("est_dates"))
             .select(PANEL_KEY, catalog.name_of(F.col("position")).alias("series"),
                     "est_dates"))
 
@@ -222,14 +231,5 @@ def approx_complete_dates(obs: DataFrame, catalog: SeriesCatalog) -> DataFrame:
     merged map-side, no distinct step); a date is complete when every bit is set. The count
     this yields is exact, so it meets any error bound at the cost of one aggregation.
     """
-    if catalog.size > 62:
-        counts = (valid_facts(obs, catalog).groupBy(PANEL_KEY, DATE_COL)
-                  .agg(F.count_distinct("position").alias("n_series")))
-        complete = counts.where(F.col("n_series") == catalog.size)
-    else:
-        full = (1 << catalog.size) - 1
-        masks = (valid_facts(obs, catalog).groupBy(PANEL_KEY, DATE_COL)
-                 .agg(F.bit_or(F.expr("shiftleft(CAST(1 AS BIGINT), position)"))
-                      .alias("mask")))
-        complete = masks.where(F.col("mask") == F.lit(full))
-    return complete.groupBy(PANEL_KEY).agg(F.count(F.lit(1)).alias("est_complete_dates"))
+    masks = valid_facts(obs, catalog).groupBy(PANEL_KEY, DATE_COL).agg(*present_series(catalog))
+    return masks.where(all_present(catalog)).groupBy(PANEL_KEY).agg(F.count(F.lit(1)).alias("est_complete_dates"))

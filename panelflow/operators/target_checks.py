@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelflow.catalog import DATE_COL, PANEL_KEY, VALUE_COL, SeriesCatalog
 from panelflow.functions.dates import format_date, month_name_es, spanish_label
-from panelflow.operators.align import build_panel_from_facts, valid_facts
+from panelflow.operators.align import complete_date_facts, valid_facts
 from panelflow.operators.marks import high_water_marks
 from panelflow.operators.quality import date_coverage
 
@@ -108,21 +108,20 @@ def target_vs_panel_reconciliation(obs: DataFrame, catalog: SeriesCatalog, panel
     """Per registered panel, stored dates up to the mark classified against the rebuilt
     panel: matched, differing, extra, and complete dates never loaded.
 
-    Stored and rebuilt rows are tagged and unioned, then aggregated three times: by whole
-    row (does an equal pair exist?), by date, and by panel. No join is needed before the
-    final one against the registered panels.
+    The rebuilt rows of a date are all combinations of its values, so a stored row is among
+    them when each of its cells is one of its series' values. The combinations themselves are
+    never built.
     """
-    panel = build_panel_from_facts(_facts_up_to_mark(obs, catalog, _marks(target)), catalog)
-    measures = list(catalog.names)
+    rebuilt = complete_date_facts(_facts_up_to_mark(obs, catalog, _marks(target)), catalog)
     stored = (target.where(F.col(PANEL_KEY).isNotNull() & F.col(DATE_COL).isNotNull())
-              .select(PANEL_KEY, DATE_COL, *measures))
-    tagged = (stored.withColumn("_t", F.lit(True)).withColumn("_p", F.lit(False))
-              .unionByName(panel.withColumn("_t", F.lit(False)).withColumn("_p", F.lit(True))))
-    per_row = tagged.groupBy(PANEL_KEY, DATE_COL, *measures).agg(
-        F.bool_or("_t").alias("t"), F.bool_or("_p").alias("p"))
-    per_date = per_row.groupBy(PANEL_KEY, DATE_COL).agg(
-        F.bool_or("t").alias("t"), F.bool_or("p").alias("p"),
-        F.bool_or(F.col("t") & F.col("p")).alias("m"))
+              .select(PANEL_KEY, DATE_COL, F.array(*[
+                  F.struct(F.lit(i).alias("position"), F.col(n).alias(VALUE_COL))
+                  for i, n in enumerate(catalog.names)]).alias("cells")))
+    equal = F.size(F.array_except("cells", "facts")) == 0
+    per_date = (stored.join(rebuilt, [PANEL_KEY, DATE_COL], "full").groupBy(PANEL_KEY, DATE_COL)
+                .agg(F.bool_or(F.col("cells").isNotNull()).alias("t"),
+                     F.bool_or(F.col("facts").isNotNull()).alias("p"),
+                     F.bool_or(F.coalesce(equal, F.lit(False))).alias("m")))
     t, p, m = F.col("t"), F.col("p"), F.col("m")
     per_panel = per_date.groupBy(PANEL_KEY).agg(
         F.count(F.when(t, True)).alias("target_dates"),

@@ -59,12 +59,14 @@ def streaming_incremental_append(spark: SparkSession, base: str, target: str,
 
 
 def streaming_late_rows(spark: SparkSession, base: str, folder: str, delay_days: int = 30,
-                        stats: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Late-row counts per micro-batch for observation files arriving in ``folder``, one file
-    per micro-batch in arrival order."""
+                        sink: str | None = None, stats: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    """Counts of the rows dropped as too late, per micro-batch, for observation files arriving
+    in ``folder``, one file per micro-batch in arrival order."""
     schema = read_table(spark, base, "observations").schema
     stream = ps.observation_stream(spark, folder, schema, files_per_batch=1)
     return ps.late_rows_stream(spark, stream, load_catalog(spark, base),
+                               sink or work_path(spark, "timely_rows"),
                                stats or work_path(spark, "late_rows"),
                                checkpoint or work_path(spark, "late_rows_ckpt"), delay_days)
 

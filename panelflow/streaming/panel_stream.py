@@ -7,8 +7,8 @@
   emitted rows equals the batch panel on the whole input.
 * ``latest_complete_dates_stream``: a built-in streaming aggregation of a bit mask of the
   series present per ``(panel, date)``; completed dates are written per micro-batch.
-* ``late_rows_stream``: counts the rows that arrive behind the event-time watermark, with the
-  watermark derived from earlier micro-batches and kept with their statistics.
+* ``late_rows_stream``: lands observations once and reports how many Spark dropped because they
+  arrived behind the event-time watermark.
 * The continuous append and payload landing reuse the batch writers inside ``foreachBatch``,
   made idempotent so a replayed micro-batch writes nothing twice.
 
@@ -28,8 +28,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panelflow.catalog import DATE_COL, PANEL_KEY, VALUE_COL, SeriesCatalog
-from panelflow.operators.align import valid_facts
+from panelflow.operators.align import all_present, present_series, valid_facts
 from panelflow.operators.marks import after_mark
+from panelflow.operators.quality import valid_observations
 
 FACT_STATE = T.StructType([T.StructField("positions", T.ArrayType(T.IntegerType())),
                            T.StructField("valores", T.ArrayType(T.DoubleType()))])
@@ -150,10 +151,10 @@ def incremental_append_stream(spark: SparkSession, observations: DataFrame,
 
 
 def completed_dates(observations: DataFrame, catalog: SeriesCatalog) -> DataFrame:
-    """Streaming ``(panel_id, fecha, mask)``: the series present per date as a bit mask."""
-    bit = F.expr("shiftleft(CAST(1 AS BIGINT), position)")
+    """Streaming ``(panel_id, fecha, complete)``: whether all series have a value by now."""
     return (valid_facts(observations, catalog).groupBy(PANEL_KEY, DATE_COL)
-            .agg(F.bit_or(bit).alias("mask")))
+            .agg(*present_series(catalog))
+            .select(PANEL_KEY, DATE_COL, all_present(catalog).alias("complete")))
 
 
 def latest_complete_dates_stream(spark: SparkSession, observations: DataFrame,
@@ -165,13 +166,8 @@ def latest_complete_dates_stream(spark: SparkSession, observations: DataFrame,
     (overwritten on replay, so a repeated batch changes nothing); the answer is the greatest
     completed date per panel across them.
     """
-    if catalog.size > 62:
-        raise ValueError("bit masks hold at most 62 series")
-    full = (1 << catalog.size) - 1
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.where(F.col("mask") == F.lit(full)).select(PANEL_KEY, DATE_COL)
-         .write.mode("overwrite").parquet(f"{sink}/batch={batch_id}"))
+        (batch.where("complete").select(PANEL_KEY, DATE_COL).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}"))
 
     query = (completed_dates(observations, catalog).writeStream.outputMode("update")
              .foreachBatch(write_batch).option("checkpointLocation", checkpoint)
@@ -182,36 +178,29 @@ def latest_complete_dates_stream(spark: SparkSession, observations: DataFrame,
 
 
 def late_rows_stream(spark: SparkSession, observations: DataFrame, catalog: SeriesCatalog,
-                     stats: str, checkpoint: str, delay_days: int = 30) -> DataFrame:
-    """Count, per micro-batch, valid observations whose date is already behind the event-time
-    watermark when they arrive: an event-time aggregation with this delay would drop them.
-
-    The watermark of a micro-batch is the greatest date seen in earlier micro-batches minus
-    ``delay_days``. Each micro-batch writes its statistics to its own folder (overwritten on
-    replay) and derives its watermark from the folders of earlier batches, so the counts
-    survive restarts. Returns ``(batch_id, input_rows, late_rows, watermark, max_fecha)``.
+                     sink: str, stats: str, checkpoint: str, delay_days: int = 30) -> DataFrame:
+    """Land each valid observation once, by ``obs_id``, and report how many came too late.
+
+    Spark drops the observations dated before its event-time watermark, which trails the
+    newest date seen by ``delay_days``; only ids newer than that are remembered. At its end a
+    run adds ``(batch_id, input_rows, late_rows, watermark)`` of its micro-batches to ``stats``,
+    as far back as ``spark.sql.streaming.numRecentProgressUpdates`` keeps them. Returns those
+    of all runs.
     """
-    from pyspark.errors import AnalysisException
-
-    def batch_stats(batch: DataFrame, batch_id: int) -> None:
-        try:
-            seen = (spark.read.parquet(stats).where(F.col("batch_id") < batch_id)
-                    .agg(F.max("max_fecha")).first()[0])
-        except AnalysisException:
-            seen = None
-        watermark = F.date_sub(F.lit(seen), delay_days) if seen else F.lit(None).cast("date")
-        facts = valid_facts(batch, catalog)
-        (facts.agg(F.count(F.lit(1)).alias("input_rows"),
-                   F.count(F.when(F.col(DATE_COL) < watermark, True)).alias("late_rows"),
-                   F.max(DATE_COL).alias("max_fecha"))
-         .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "input_rows", "late_rows",
-                 watermark.alias("watermark"), "max_fecha")
-         .write.mode("overwrite").parquet(f"{stats}/batch={batch_id}"))
-
-    query = (observations.writeStream.foreachBatch(batch_stats)
+    fresh = (valid_observations(observations, catalog)
+             .withColumn("event_time", F.col(DATE_COL).cast("timestamp"))
+             .withWatermark("event_time", f"{delay_days} days")
+             .dropDuplicatesWithinWatermark(["obs_id"]).drop("event_time"))
+    query = (fresh.writeStream.format("parquet").option("path", sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(stats).drop("batch")
+    reports = [(p.batchId, p.numInputRows,
+                sum(s.numRowsDroppedByWatermark for s in p.stateOperators),
+                p.eventTime.get("watermark")) for p in query.recentProgress if p.numInputRows]
+    spark.createDataFrame(
+        reports, "batch_id bigint, input_rows bigint, late_rows bigint, watermark string"
+    ).withColumn("watermark", F.to_timestamp("watermark")).write.mode("append").parquet(stats)
+    return spark.read.parquet(stats)
 
 
 def payload_landing_stream(spark: SparkSession, payloads: DataFrame, landed: str,

@@ -54,15 +54,17 @@ def test_late_rows_are_counted_against_earlier_batches(spark, sf0001, scratch):
     schema = spark.read.parquet(f"{sf0001}/observations.parquet").schema
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/a")
     stream = ps.observation_stream(spark, f"{folder}/*", schema, files_per_batch=1)
-    stats, ckpt = os.path.join(scratch, "stats"), os.path.join(scratch, "ckpt")
+    folders = [os.path.join(scratch, name) for name in ("sink", "stats", "ckpt")]
     catalog = load_catalog(spark, sf0001)
-    ps.late_rows_stream(spark, stream, catalog, stats, ckpt)
+    ps.late_rows_stream(spark, stream, catalog, *folders)
     spark.createDataFrame(later, schema).coalesce(1).write.parquet(f"{folder}/b")
     stream = ps.observation_stream(spark, f"{folder}/*", schema, files_per_batch=1)
-    out = {r.batch_id: r for r in ps.late_rows_stream(spark, stream, catalog, stats,
-                                                       ckpt).collect()}
-    assert out[0].late_rows == 0 and out[1].late_rows == 1
-    assert out[1].watermark == dt.date(2024, 3, 1)
+    first, second = ps.late_rows_stream(spark, stream, catalog, *folders).orderBy(
+        "batch_id").collect()
+    assert (first.input_rows, first.late_rows) == (1, 0)
+    assert (second.input_rows, second.late_rows) == (2, 1)
+    assert second.watermark == dt.datetime(2024, 3, 1)
+    assert sorted(r.obs_id for r in spark.read.parquet(folders[0]).collect()) == [1, 3]
 
 
 def test_payload_landing_stream_lands_each_payload_once(spark, sf0001, scratch):
