@@ -1,20 +1,46 @@
 """Fetching series over file URLs with bodies made up for the test."""
 
 import os
+import time
 
 from panelflow.catalog import SeriesCatalog
-from panelflow.sources.api import fetch_requests, series_source
+from panelflow.operators.align import build_panel
+from panelflow.plans.fetch import land_responses
+from panelflow.sources.api import fetch_requests
+from panelflow.sources.payloads import landed_records, payload_quarantine
 
+CATALOG = SeriesCatalog(("usd", "usd_of"), ("a", "b"))
+TEMPLATE = "{base_url}/{panel_id}/{code}"
 
-def test_fetch_lands_raw_bodies_and_missing_series(spark, scratch):
+
+def serve(root: str, panel_id: int, **bodies: str) -> None:
+    os.makedirs(os.path.join(root, str(panel_id)))
+    for code, body in bodies.items():
+        with open(os.path.join(root, str(panel_id), code), "w") as f:
+            f.write(body)
+
+
+def test_fetched_bodies_become_panel_rows_and_one_failure_stops_nothing(spark, scratch):
     root = os.path.join(scratch, "api")
-    os.makedirs(os.path.join(root, "7"))
-    with open(os.path.join(root, "7", "usd"), "w") as f:
-        f.write('[{"d":"2024-03-01","v":1.5}]')
-    panels = spark.createDataFrame([(7,)], "panel_id bigint")
-    reqs = fetch_requests(panels, SeriesCatalog(("usd", "usd_of"), ("a", "b")))
-    rows = {r.code: r for r in series_source(reqs, f"file://{root}", token="made-up-token",
-                                             url_template="{base_url}/{panel_id}/{code}",
-                                             pause_seconds=0).collect()}
-    assert rows["usd"].http_status == 200 and rows["usd"].body.startswith("[{")
-    assert rows["usd_of"].http_status == 404
+    serve(root, 7, usd='[{"d":"2024-03-01","v":1.5}]', usd_of='[{"x":"2024-3-1","y":2}]')
+    serve(root, 8, usd='[{"d":"2024-03-01","v":4}]')
+    panels = spark.createDataFrame([(7,), (8,), (None,)], "panel_id bigint")
+    landed = land_responses(fetch_requests(panels, CATALOG, f"file://{root}/", TEMPLATE),
+                            token="made-up-token", requests_per_second=1000, tasks=2)
+    rows = {(r.panel_id, r.code): r for r in landed.collect()}
+    assert len({r.payload_id for r in rows.values()}) == len(rows) == 4
+    assert rows[7, "usd"].http_status == 200 and rows[7, "usd"].error is None
+    assert rows[8, "usd_of"].http_status is None and rows[8, "usd_of"].error
+    bad = [(r.panel_id, r.code, r.reason) for r in payload_quarantine(landed).collect()]
+    assert bad == [(8, "usd_of", "http_status")]
+    panel = build_panel(landed_records(landed), CATALOG).collect()
+    assert [(r.panel_id, str(r.fecha), r.a, r.b) for r in panel] == [(7, "2024-03-01", 1.5, 2.0)]
+
+
+def test_all_tasks_share_one_request_rate(spark, scratch):
+    panels = spark.createDataFrame([(i,) for i in range(8)], "panel_id bigint")
+    requests = fetch_requests(panels, CATALOG, f"file://{scratch}/none", TEMPLATE)
+    begin = time.monotonic()
+    landed = land_responses(requests, requests_per_second=8, tasks=2)
+    # Each of the two tasks makes at most four requests a second after its first one.
+    assert landed.count() == 16 and time.monotonic() - begin > (16 / 2 - 1) / 4
