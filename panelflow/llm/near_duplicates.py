@@ -7,7 +7,9 @@ of two hashed bitmaps bound the overlap from above. Pairs that pass are decided
 sets themselves.
 
 Families of copies are first joined through one document of each key, so that the pairs inside
-a family are never listed; the tiles then look only for links between different families.
+a family are never listed. The tiles then look only for links between different families: first
+each document outside its key's main family is compared with the nearest one of another family,
+which joins most of what belongs together, then all pairs still apart that may be linked.
 
 Every reported link is exact. A pair right at the threshold shares no key, and is missed, with
 a probability of about 2 in a million; more similar pairs are missed still more rarely.
@@ -16,7 +18,7 @@ a probability of about 2 in a million; more similar pairs are missed still more
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,14 +69,17 @@ def sketches(docs: DataFrame) -> DataFrame:
     return text_rows(docs).mapInArrow(_sketch_batches, SKETCH_SCHEMA)
 
 
-def may_link(size_a: np.ndarray, size_b: np.ndarray, bits_a: np.ndarray,
-             bits_b: np.ndarray) -> np.ndarray:
+def differing_bits(bits_a: np.ndarray, bits_b: np.ndarray) -> np.ndarray:
+    """How many bits of two bitmaps differ."""
+    return np.bitwise_count(bits_a ^ bits_b).sum(axis=-1, dtype=np.int64)
+
+
+def may_link(size_a: np.ndarray, size_b: np.ndarray, differing: np.ndarray) -> np.ndarray:
     """Whether the sizes and the differing bits allow a similarity of 0.75.
 
     Each differing bit needs an element that only one set has, and a similarity of 3/4 leaves
     at most a seventh of all elements to only one set.
     """
-    differing = np.bitwise_count(bits_a ^ bits_b).sum(axis=-1, dtype=np.int64)
     small, large = np.minimum(size_a, size_b), np.maximum(size_a, size_b)
     return (7 * differing <= size_a + size_b) & (4 * small >= 3 * large)
 
@@ -90,7 +95,7 @@ def _possible_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             size = [batch.column(c).to_numpy() for c in ("size_a", "size_b")]
             bits = [_bitmaps(batch.column(c)) for c in ("bits_a", "bits_b")]
             yield batch.select(["a", "b", "size_a", "size_b"]).filter(
-                pa.array(may_link(*size, *bits)))
+                pa.array(may_link(*size, differing_bits(*bits))))
 
 
 def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -152,61 +157,75 @@ def exact_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             .mapInArrow(_compare_batches, "a long, b long").distinct())
 
 
-def _tile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by tile; pairs of different families that may be linked go out."""
-    rest = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([rest, table]) if rest is not None else table
-        tile = table.column("tile").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(tile)) + 1).tolist()]
-        for low, high in zip(cuts, cuts[1:]):
-            yield from _tile_pairs(table.slice(low, high - low))
-        rest = table.slice(cuts[-1]).combine_chunks() if table.num_rows else None
-    if rest is not None:
-        yield from _tile_pairs(rest)
-
-
-def _tile_pairs(tile: pa.Table) -> Iterator[pa.RecordBatch]:
-    own = tile.column("own").to_numpy(zero_copy_only=False)
+def _tiles(nearest: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by tile; pairs of different families that may be linked go out."""
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([rest, table]) if rest is not None else table
+            tile = table.column("tile").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(tile)) + 1).tolist()]
+            for low, high in zip(cuts, cuts[1:]):
+                yield from _tile_pairs(table.slice(low, high - low), nearest)
+            rest = table.slice(cuts[-1]).combine_chunks() if table.num_rows else None
+        if rest is not None:
+            yield from _tile_pairs(rest, nearest)
+
+    return pairs
+
+
+def _tile_pairs(tile: pa.Table, nearest: bool) -> Iterator[pa.RecordBatch]:
+    own, main = (tile.column(c).to_numpy(zero_copy_only=False) for c in ("own", "main"))
     if own.all() or not own.any():
         return
     doc, size, family = (tile.column(c).to_numpy() for c in ("doc_id", "size", "family"))
     bits = _bitmaps(tile.column("bits").combine_chunks())
     at = np.flatnonzero(own)
     for k in np.flatnonzero(~own).tolist():
-        good = may_link(size[k], size[at], bits[k], bits[at]) & (family[at] != family[k])
-        # one order for each pair: the smaller set, or of equal sizes the smaller id, visits
-        good &= (size[at] > size[k]) | ((size[at] == size[k]) & (doc[at] > doc[k]))
-        to = at[good]
+        differing = differing_bits(bits[k], bits[at])
+        good = may_link(size[k], size[at], differing) & (family[at] != family[k])
+        if nearest and good.any():
+            share = np.where(good, differing / (size[k] + size[at]), np.inf)
+            to = at[[np.argmin(share)]]
+        else:  # of two visitors, the one with the smaller id lists their pair
+            to = at[good & (main[at] | (doc[at] > doc[k]))]
         if len(to):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.minimum(doc[k], doc[to])), pa.array(np.maximum(doc[k], doc[to]))],
                 names=["a", "b"])
 
 
-def _links_between(families: DataFrame, sets: DataFrame, keys: DataFrame) -> DataFrame:
-    """Possible links between documents of different families that share a key."""
+def _pairs_between(families: DataFrame, sets: DataFrame, keys: DataFrame,
+                   nearest: bool) -> DataFrame:
+    """Possible links between documents of different families that share a key.
+
+    The family of a key's smallest document is its main one. Documents of other families visit
+    all tiles of the key with sets of like size; those of the main family stay in their own.
+    With ``nearest``, a visitor gives only its best pair in each tile.
+    """
     known = sets.join(families, sets.doc_id == families.node, "left").select(
         "doc_id", "size", F.coalesce("component", "doc_id").alias("family"))
     rows = keys.join(known, "doc_id")
     split = rows.groupBy("band", "key").agg(
-        F.count("*").alias("docs"), F.min("family").alias("low"), F.max("family").alias("high")
+        F.count("*").alias("docs"), F.min("family").alias("low"), F.max("family").alias("high"),
+        F.min(F.when(F.col("doc_id") == F.col("a"), F.col("family"))).alias("main_family")
     ).filter("low != high").select(
-        "band", "key", F.ceil(F.col("docs") / TILE_DOCS).cast("int").alias("chunks"))
-    rows = rows.join(split, ["band", "key"]).withColumn(
-        "size_band", F.floor(F.log(F.col("size").cast("double")) / math.log(SIZE_RATIO)))
+        "band", "key", "main_family", F.ceil(F.col("docs") / TILE_DOCS).cast("int").alias("chunks"))
+    rows = rows.join(split, ["band", "key"]).withColumns({
+        "size_band": F.floor(F.log(F.col("size").cast("double")) / math.log(SIZE_RATIO)),
+        "main": F.col("family") == F.col("main_family")})
     own = rows.withColumn("own", F.lit(True)).withColumn(
         "chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int"))
-    visiting = (rows.withColumn("own", F.lit(False))
-                .withColumn("size_band", F.explode(F.array("size_band", F.col("size_band") + 1)))
+    visiting = (rows.filter("not main").withColumn("own", F.lit(False))
+                .withColumn("size_band", F.explode(F.expr("sequence(size_band - 1, size_band + 1)")))
                 .withColumn("chunk", F.explode(F.expr("sequence(0, chunks - 1)"))))
     tiles = own.unionByName(visiting).select(
-        F.xxhash64("band", "key", "size_band", "chunk").alias("tile"), "own", "doc_id", "size",
-        "family")
+        F.xxhash64("band", "key", "size_band", "chunk").alias("tile"), "own", "main", "doc_id",
+        "size", "family")
     return (tiles.join(sets.select("doc_id", "bits"), "doc_id")
             .repartition("tile").sortWithinPartitions("tile")
-            .mapInArrow(_tile_batches, "a long, b long").distinct())
+            .mapInArrow(_tiles(nearest), "a long, b long").distinct())
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -229,12 +248,13 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     shared = keys.groupBy("band", "key").agg(F.min("doc_id").alias("a"), F.count("*").alias("n"))
     keys = stage_table(keys.join(shared.filter("n > 1").drop("n"), ["band", "key"]), "keys")
     stars = keys.filter("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
-    links = stage_table(exact_links(docs, _possible(stars, sets)), "links")
-    families = connected_components(links)
-    between = _links_between(families, sets, keys.drop("a"))
-    between = between.join(stars, ["a", "b"], "left_anti")
-    more = stage_table(exact_links(docs, _possible(between, sets)), "links")
-    classes = connected_components(equal.union(links).union(more))
+    links, compared = stage_table(exact_links(docs, _possible(stars, sets)), "links"), stars
+    for nearest in (True, False):
+        pairs = _pairs_between(connected_components(links), sets, keys, nearest)
+        pairs = stage_table(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        links = links.union(stage_table(exact_links(docs, _possible(pairs, sets)), "links"))
+        compared = compared.union(pairs)
+    classes = connected_components(equal.union(links))
     return sketch.join(classes, sketch.doc_id == classes.node, "left").select(
         "doc_id", F.col("size").alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"))

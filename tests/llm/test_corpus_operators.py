@@ -92,6 +92,25 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.near_duplicate_classes(none).count() == 0
 
 
+def test_large_families_of_near_duplicates(spark, tmp_path):
+    # Made-up copies of one text, each with its own edits: some are linked only with a few others.
+    base, rows = prose(50, 150).split(" "), []
+    for i in range(300):
+        random_ = random.Random(i)
+        own = list(base)
+        for k in random_.sample(range(150), random_.choice((1, 2, 3, 4, 5))):
+            own[k] = f"edit{i}"
+        rows.append((i, " ".join(own)))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "t"))
+    sets, label = [shingles(t) for _, t in rows], list(range(300))
+    links = [(a, b) for a, b in itertools.combinations(range(300), 2)
+             if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    for a, b in links * 3:
+        label[a] = label[b] = min(label[a], label[b])
+    got = near_duplicates.near_duplicate_classes(spark.read.parquet(str(tmp_path / "t"))).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(label))
+
+
 def test_benchmark_leaks(spark, docs, none):
     items = spark.createDataFrame(BENCHMARK, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in contamination.leaks(docs, items).collect()}
