@@ -201,6 +201,19 @@ def test_quality_keeps_held_out_good_documents(spark, sf001):
     assert quality.keep_good(texts.filter("false"), labels).count() == 0
 
 
+def test_quality_rejects_held_out_toxic_documents(spark, tmp_path):
+    # Made-up texts: toxic ones are good prose with an invented insult, some with punctuation.
+    insults = ["Blorgface", "snarfwit,", "GRUMBLEHEAD!"]
+    text = lambda i: prose(i, 150) + (f" {insults[i // 4 % 3]} " + prose(-i, 20) if i % 4 == 0 else "")
+    spark.createDataFrame([(i, text(i)) for i in range(400)], "doc_id long, text string").write.parquet(
+        str(tmp_path / "t"))
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(200)],
+                                   "doc_id long, quality int, toxic int")
+    table = spark.read.parquet(str(tmp_path / "t"))
+    kept = {r.doc_id for r in quality.resample(table, labels, keep=400).collect()}
+    assert kept == {i for i in range(400) if i % 4}
+
+
 def test_recurring_line_templates_are_dropped(spark, tmp_path):
     # Made-up licence lines that differ in one number, between lines without digits.
     plain = lambda i, n: prose(i, n).translate(str.maketrans("0123456789", "abcdefghij"))
