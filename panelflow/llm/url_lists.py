@@ -38,14 +38,27 @@ def url_patterns(url: Column) -> Column:
     return F.get(F.transform(F.array(_plain(url)), patterns), F.lit(0))
 
 
+def _entry(pattern: Column) -> Column:
+    """A list entry written as ``url_patterns`` writes the patterns of a URL.
+
+    Null for an entry with a query, since those of URLs aren't compared.
+    """
+    def joined(parts: Column) -> Column:
+        return F.array_join(F.concat(F.array(parts["host"]), F.filter(
+            F.split(parts["path"], "/"), lambda s: s != "")), "/")
+
+    return F.when(~F.contains(pattern, F.lit("?")), F.get(
+        F.transform(F.array(_plain(pattern)), joined), F.lit(0)))
+
+
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """``pattern``, ``valid_from`` and ``valid_to`` (null: still valid) of every entry.
 
     ``changes`` has ``pattern``, ``action`` (``add`` or ``remove``) and ``changed_at``. Of
     changes at the same time a removal counts. Rows with a null are ignored. Repeated additions
-    start no new interval.
+    start no new interval. Case counts in paths, not in hosts.
     """
-    clean = changes.select(F.lower("pattern").alias("pattern"), "action", "changed_at").filter(
+    clean = changes.select(_entry(F.col("pattern")).alias("pattern"), "action", "changed_at").filter(
         F.col("action").isin("add", "remove")).dropna().groupBy("pattern", "changed_at").agg(
             F.max("action").alias("action"))
     history = Window.partitionBy("pattern").orderBy("changed_at")

@@ -232,17 +232,20 @@ def test_url_lists_as_they_stood(spark, tmp_path):
     day = lambda n: dt.datetime(2023, 1, 1) + dt.timedelta(n)
     changes = spark.createDataFrame(
         [("bad.example", "add", day(10)), ("bad.example", "remove", day(50)),
-         ("Bad.example", "add", day(90)), ("ok.example/ads", "add", day(0)), (None, "add", day(0))],
+         ("Bad.example", "add", day(90)), ("ok.example/ads", "add", day(0)), (None, "add", day(0)),
+         ("OK.example/Blog/", "add", day(0))],
         "pattern string, action string, changed_at timestamp")
     rows = [(1, "http://www.bad.example/a", day(9)), (2, "https://Bad.example:80/?x", day(10)),
             (3, "http://bad.example", day(50)), (4, "http://bad.example", day(200)),
             (5, "http://ok.example/ads/1?q", day(3)), (6, "http://ok.example/adsense", day(3)),
-            (7, None, day(3)), (8, "http://bad.example", None)]
+            (7, None, day(3)), (8, "http://bad.example", None),
+            (9, "http://ok.example/Blog/1", day(3)), (10, "http://ok.example/blog/1", day(3))]
     spark.createDataFrame(rows, "id long, url string, fetched_at timestamp").write.parquet(
         str(tmp_path / "t"))
     table = spark.read.parquet(str(tmp_path / "t"))
     got = {r.id: r.blocked for r in url_lists.match_lists(table, changes).collect()}
-    assert got == {1: False, 2: True, 3: False, 4: True, 5: True, 6: False, 7: False, 8: False}
+    assert got == {1: False, 2: True, 3: False, 4: True, 5: True, 6: False, 7: False, 8: False,
+                   9: True, 10: False}
     assert url_lists.match_lists(table.filter("false"), changes).count() == 0
 
 
