@@ -9,9 +9,10 @@ their tokens. What the template leaves open are slots, and the main text is what
 An occurrence vector is held as a 64-bit fingerprint, the exclusive or of one hash for each
 page, so a host with any number of pages is counted by partial aggregation.
 
-Elements that say what they hold are believed: an ``article`` or ``main`` element holds the
-main text, whether or not other pages repeat it, and menus, headers, footers, sidebars,
-notices, adverts, forms and reader comments never do.
+Tag names choose among the slots: if an ``article`` or ``main`` element has any, the main text is
+there alone, and menus, headers, footers, sidebars, notices, adverts, forms and reader comments
+never hold it. Inside an article a block goes only as a whole, so that sentences stay complete,
+and an article that repeats from end to end is a copy, not a template, and stays.
 """
 
 from __future__ import annotations
@@ -94,33 +95,39 @@ def _hashed(*parts: object) -> int:
 def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         rows = []
-        for page_id, host, page in zip(*(batch.column(c).to_pylist() for c in (
-                "page_id", "host", "html"))):
+        for page_id, url, host, page in zip(*(batch.column(c).to_pylist() for c in (
+                "page_id", "url", "host", "html"))):
             counts: Counter[tuple[str, str]] = Counter()
             for path, text, region in text_runs(page):
-                if region == 0:
+                if region >= 0:
                     counts[path, " ".join(text.split())] += 1
-            rows += [(host, _hashed(*token), _hashed(page_id, n)) for token, n in counts.items()]
-        columns = list(zip(*rows)) or [[]] * 3
+            capture = _hashed(page_id if url is None else url)
+            rows += [(host, _hashed(*token), capture, _hashed(capture, n),
+                      max(1, len(token[1].split()))) for token, n in counts.items()]
+        columns = list(zip(*rows)) or [[]] * 5
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.int64(), pa.int64()))],
-            names=["host", "token", "vector"])
+            [pa.array(c, k) for c, k in zip(columns, (pa.string(), *[pa.int64()] * 4))],
+            names=["host", "token", "page", "vector", "words"])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
     """``host`` and ``template``, the tokens of its valid equivalence classes.
 
-    A class is valid with ``LEAST_CLASS`` tokens or more that are on at least half of the
-    host's pages, and on ``LEAST_PAGES`` at least. Text inside articles and inside elements
-    that never hold main text needs no template and is left out.
+    A class is valid with ``LEAST_CLASS`` tags and words or more that are on at least half of
+    the host's pages, and on ``LEAST_PAGES`` at least. Captures of one URL count as one page.
+    Text inside elements that never hold main text needs no template and is left out.
     """
-    tokens = pages.mapInArrow(_token_batches, "host string, token long, vector long")
-    tokens = tokens.groupBy("host", "token").agg(
-        F.bit_xor("vector").alias("vector"), F.count("*").alias("on_pages")).filter(
-            F.col("on_pages") >= LEAST_PAGES)
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
+    tokens = pages.mapInArrow(
+        _token_batches, "host string, token long, page long, vector long, words long")
+    tokens = tokens.groupBy("host", "token", "page").agg(
+        F.min("vector").alias("vector"), F.max("words").alias("words")).groupBy(
+            "host", "token").agg(
+                F.bit_xor("vector").alias("vector"), F.count("*").alias("on_pages"),
+                F.max("words").alias("words")).filter(F.col("on_pages") >= LEAST_PAGES)
+    sizes = pages.select("host", F.coalesce("url", F.col("page_id").cast("string")).alias(
+        "page")).distinct().groupBy("host").agg(F.count("*").alias("pages"))
     frequent = stage_table(tokens.join(sizes, "host").filter("2 * on_pages >= pages"), "tokens")
-    classes = frequent.groupBy("host", "vector", "on_pages").agg(F.count("*").alias("n")).filter(
+    classes = frequent.groupBy("host", "vector", "on_pages").agg(F.sum("words").alias("n")).filter(
         F.col("n") >= LEAST_CLASS)
     return frequent.join(classes, ["host", "vector", "on_pages"]).groupBy("host").agg(
         F.collect_set("token").alias("template"))
@@ -130,14 +137,19 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
     """The main text of a page: its blocks in order, joined by one space."""
     runs = list(text_runs(page))
     wanted = 1 if any(region == 1 and text.strip() for _, text, region in runs) else 0
-    blocks, block = [], []
+    blocks, own, block, new = [], [], [], False
     for path, text, region in [*runs, ("", "", 0)]:
         if not text:
             blocks.append(" ".join(html.unescape("".join(block)).split()))
-            block = []
-        elif region == wanted and (wanted or _hashed(path, " ".join(text.split())) not in template):
-            block.append(text)
-    return " ".join(b for b in blocks if b)
+            if new:
+                own.append(blocks[-1])
+            block, new = [], False
+        elif region == wanted:
+            open_ = _hashed(path, " ".join(text.split())) not in template
+            new = new or open_ and bool(text.strip())
+            if wanted or open_:
+                block.append(text)
+    return " ".join(b for b in (own if wanted and any(own) else blocks) if b)
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

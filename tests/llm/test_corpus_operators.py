@@ -259,3 +259,18 @@ def test_main_text_of_pages(spark):
     got = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(
         rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Story {i} & more text {i}" for i in range(5)} | {9: "Title One two Three", 10: "", 11: ""}
+
+
+def test_text_that_repeats_inside_articles_is_left_out(spark):
+    # Made-up articles of one host with the same notice and advert, and one article captured often.
+    page = "<article><p>Story {0} of <b>the</b> day</p><p>Sign up <a>for our letter</a></p>{1}</article>"
+    rows = [(i, f"http://a.example/{i}", page.format(i, "<div>Buy two hats now</div>" * (1 - i % 2)))
+            for i in range(7)]
+    rows += [(10 + i, "http://b.example/x", f"<main><p>One long story</p><p>Read {i} times</p></main>")
+             for i in range(4)]
+    rows += [(20 + i, f"http://c.example/{i}", "<main><p>The same story</p></main>") for i in range(4)]
+    got = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(
+        rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i} of the day" for i in range(7)} | {
+        10 + i: f"One long story Read {i} times" for i in range(4)} | {
+        20 + i: "The same story" for i in range(4)}
