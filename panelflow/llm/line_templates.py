@@ -2,14 +2,16 @@
 
 Lines are parsed as in a log-template tree of fixed depth (He et al., 2017): the first level
 is the number of tokens, the next ``DEPTH`` levels are the leading tokens, and tokens with a
-digit count as a variable field. All lines in a leaf follow one template. A template recurs
-when at least ``LEAST_TEXTS`` different texts have it, so copies of a document don't make its
-own lines recur. Only DataFrame functions are used, and only hashes are shuffled to find
-the templates.
+digit count as a variable field. The other tokens of a line are cut into four equal runs, and
+lines of a leaf follow one template if two of these runs agree or more. A template recurs when at least ``LEAST_TEXTS`` different texts have it, so copies of a document don't make its own
+lines recur. Only DataFrame functions are used, and only hashes are shuffled to find the
+templates.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from panelflow.session import stage_table
 from panelflow.tables import read_table
 
 DEPTH = 4
+RUNS = 4
 LEAST_TEXTS = 10
 FIELD = "<*>"
 
@@ -28,16 +31,28 @@ def lines_of(text: Column) -> Column:
 
 
 def leaf(line: Column) -> Column:
-    """The leaf of the template tree that a line falls in; null for a blank line."""
+    """``leaf``, where a line falls in the template tree, and ``runs``, the hashes of the runs of
+    its other tokens; null for a blank line."""
     def parsed(tokens: Column) -> Column:
-        leading = F.transform(F.slice(tokens, 1, DEPTH), lambda t: F.when(
-            t.rlike("[0-9]"), FIELD).otherwise(t))
-        return F.when(F.size(tokens) > 0, F.xxhash64(F.size(tokens), leading))
-
-    tokens = F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
+        rest = F.greatest(F.size(tokens) - DEPTH, F.lit(0))
+        cuts = [F.floor(rest * k / RUNS).cast("int") for k in range(RUNS + 1)]
+        runs = [F.hash(F.slice(tokens, low + DEPTH + 1, high - low))
+                for low, high in zip(cuts, cuts[1:])]
+        return F.when(F.size(tokens) > 0, F.struct(
+            F.xxhash64(F.size(tokens), F.slice(tokens, 1, DEPTH)).alias("leaf"),
+            F.array(*runs).alias("runs")))
+
+    tokens = F.transform(F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), ""), lambda t: F.when(
+        t.rlike("[0-9]"), FIELD).otherwise(t))
     return F.get(F.transform(F.array(tokens), parsed), F.lit(0))
 
 
+def _recurring(lines: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that at least ``LEAST_TEXTS`` different texts have."""
+    return lines.select(key, "content").distinct().groupBy(key).agg(
+        F.count("*").alias("texts")).filter(F.col("texts") >= LEAST_TEXTS).select(key)
+
+
 def template_lines(docs: DataFrame) -> DataFrame:
     """``row`` and ``dropped``, the numbers from 0 of the lines that follow a recurring template.
 
@@ -46,13 +61,15 @@ def template_lines(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "text")
     lines = rows.select("row", F.xxhash64("text").alias("content"), F.posexplode(
-        F.transform(lines_of(F.col("text")), leaf)).alias("line", "leaf")).filter(
-            "leaf is not null")
+        F.transform(lines_of(F.col("text")), leaf)).alias("line", "parsed")).filter(
+            "parsed is not null").select("row", "content", "line", "parsed.*")
     lines = stage_table(lines, "lines")
-    recurring = lines.select("leaf", "content").distinct().groupBy("leaf").agg(
-        F.count("*").alias("texts")).filter(F.col("texts") >= LEAST_TEXTS)
-    return lines.join(recurring, "leaf").groupBy("row").agg(
-        F.collect_list("line").alias("dropped"))
+    lines = stage_table(lines.join(_recurring(lines, "leaf"), "leaf"), "crowded")
+    lines = lines.select("row", "content", "line", F.explode(F.array(*(
+        F.xxhash64("leaf", F.lit(a), F.lit(b), F.get("runs", F.lit(a)), F.get("runs", F.lit(b)))
+        for a, b in combinations(range(RUNS), 2)))).alias("template"))
+    return lines.join(_recurring(lines, "template"), "template").groupBy("row").agg(
+        F.collect_set("line").alias("dropped"))
 
 
 def drop_template_lines(docs: DataFrame) -> DataFrame:

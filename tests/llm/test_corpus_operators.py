@@ -228,6 +228,17 @@ def test_recurring_line_templates_are_dropped(spark, tmp_path):
     assert line_templates.drop_template_lines(table.filter("false")).count() == 0
 
 
+def test_lines_that_only_begin_alike_stay(spark, tmp_path):
+    # Made-up lines: all open alike with equal length, but only the second of each text recurs.
+    plain = lambda i: prose(i, 16).translate(str.maketrans("0123456789", "abcdefghij"))
+    rows = [(i, f"This is one of {plain(i)}\nThis is one of {plain(99)} by author{'abcdefghijkl'[i]}")
+            for i in range(12)]
+    rows = [(i, t.replace("\n", " at last\n")) for i, t in rows]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "t"))
+    for r in line_templates.drop_template_lines(spark.read.parquet(str(tmp_path / "t"))).collect():
+        assert (r.text, r.n_dropped) == (dict(rows)[r.doc_id].split("\n")[0], 1)
+
+
 def test_url_lists_as_they_stood(spark, tmp_path):
     day = lambda n: dt.datetime(2023, 1, 1) + dt.timedelta(n)
     changes = spark.createDataFrame(
