@@ -18,8 +18,13 @@ from panelflow.tables import read_table, table_path
 
 def _stream(spark: SparkSession, base: str, name: str,
             files_per_batch: int | None = None) -> DataFrame:
-    """Stream a table, stored as one file or as a folder of files."""
-    return ps.observation_stream(spark, table_path(base, name),
+    """Stream a table, stored as one file or as a folder of files.
+
+    The path is given as a pattern that only it matches: Spark streams a plain path only if it is
+    a folder.
+    """
+    path = table_path(base, name)
+    return ps.observation_stream(spark, f"{path[:-1]}[{path[-1]}]",
                                  read_table(spark, base, name).schema, files_per_batch)
 
 

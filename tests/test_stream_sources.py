@@ -7,7 +7,9 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from panelflow.plans import panels
+import pytest
+
+from panelflow.plans import loading, panels, staging
 from panelflow.streaming import jobs
 from tests.helpers import multiset
 
@@ -23,6 +25,46 @@ def folder_dataset(spark, source: str, scratch: str) -> tuple[str, list]:
     return base, obs.where(late).coalesce(1)
 
 
+@pytest.fixture(params=["file", "folder"])
+def stored(request, spark, sf0001, scratch):
+    """The same dataset with every table as a single file, and as a folder of two files."""
+    base = os.path.join(scratch, "data")
+    os.makedirs(base)
+    for name in ("series_catalog", "observations", "api_payloads", "panel_target"):
+        source, path = f"{sf0001}/{name}.parquet", f"{base}/{name}.parquet"
+        if request.param == "file" and os.path.isfile(source):
+            shutil.copy(source, path)
+        else:
+            spark.read.parquet(source).repartition(2).write.parquet(path)
+    return base
+
+
+def test_complete_panel_equals_the_batch_panel(spark, stored):
+    want = panels.build_complete_panel(spark, stored)
+    assert multiset(jobs.streaming_complete_panel(spark, stored).select(
+        *want.columns).collect()) == multiset(want.collect())
+
+
+def test_latest_complete_dates_equal_the_batch_ones(spark, stored):
+    want = panels.build_complete_panel(spark, stored).groupBy("panel_id").agg(F.max("fecha"))
+    assert multiset(jobs.streaming_latest_complete_date(spark, stored).collect()) == multiset(
+        want.collect())
+
+
+def test_payload_landing_equals_the_batch_landing(spark, stored):
+    want = staging.land_payload_records(spark, stored)
+    assert multiset(jobs.streaming_payload_landing(spark, stored).select(
+        *want.columns).collect()) == multiset(want.collect())
+
+
+def test_incremental_append_equals_the_batch_delta(spark, stored, scratch):
+    target = os.path.join(scratch, "target")
+    spark.read.parquet(f"{stored}/panel_target.parquet").write.parquet(target)
+    want = loading.select_new_rows(spark, stored)
+    assert multiset(jobs.streaming_incremental_append(spark, stored, target).select(
+        *want.columns).collect()) == multiset(want.collect())
+
+
 def test_folder_and_later_arrivals_give_the_batch_result(spark, sf0001, scratch):
     base, late = folder_dataset(spark, sf0001, scratch)
     sink, checkpoint = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
