@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -312,3 +313,8 @@ def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
     """The ten best documents for every benchmark item."""
     index = stage_table(build_index(read_table(spark, base, "documents")), "index")
     return search(index, read_table(spark, base, "benchmark"))
+
+
+def reference_sql() -> str:
+    """SQL (DuckDB dialect) that states what ``ranked_documents`` returns."""
+    return Path(__file__).with_name("sql").joinpath("ranked_documents.sql").read_text()

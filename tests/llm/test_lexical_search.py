@@ -6,17 +6,15 @@ import math
 import random
 import re
 from collections import Counter
-from pathlib import Path
 
 import duckdb
 import numpy as np
 import pytest
 
-from panelflow.llm import lexical_search
-from panelflow.llm.lexical_search import build_index, pack, ranked_documents, search, unpack
+from panelflow.llm.lexical_search import (build_index, pack, ranked_documents, reference_sql,
+                                          search, unpack)
 from panelflow.session import stage_table
 
-SQL = Path(lexical_search.__file__).with_name("sql") / "ranked_documents.sql"
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
@@ -79,5 +77,5 @@ def test_query_equals_reference_sql(spark, sf0001):
     con = duckdb.connect()
     for name in ("documents", "benchmark"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{sf0001}/{name}.parquet'")
-    want = con.execute(SQL.read_text()).fetchall()
+    want = con.execute(reference_sql()).fetchall()
     assert sorted(tuple(r) for r in ranked_documents(spark, sf0001).collect()) == sorted(want)
