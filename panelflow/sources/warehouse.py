@@ -3,21 +3,25 @@
 A target is named by one string: a path (anything with ``/`` or ``:``) is a Parquet folder,
 anything else a table in the session catalog. Relational warehouses are reached over JDBC
 with ``jdbc_*`` functions. Appends always match columns by name, never by position, and never
-update or delete a stored row.
+update or delete a stored row. Only ``rewrite_table`` replaces rows: it writes a new version of the
+whole table beside the old one and then points the catalog to it.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelflow.catalog import DATE_COL
 
 INSERT_BATCH_ROWS = 1000
+ROWS_PER_FILE = 1_000_000
 
 
 def is_path(target: str) -> bool:
@@ -82,22 +86,75 @@ def _by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*columns)
 
 
-def append_rows(spark: SparkSession, df: DataFrame, target: str) -> None:
+def append_rows(spark: SparkSession, df: DataFrame, target: str, *counts: Column) -> dict:
     """Append ``df`` to the target, matching columns by name. Write errors propagate.
 
-    Names and types are checked before anything is written. The rows land in one job commit.
+    Names and types are checked before anything is written. The rows land in one job commit. The
+    writing tasks count their rows; returns that number as ``rows``, with any other aggregates
+    asked for in ``counts``.
     """
-    writer = _by_name(df, table_scan(spark, target).schema).write.mode("append")
+    written = Observation()
+    writer = (_by_name(df, table_scan(spark, target).schema)
+              .observe(written, F.count(F.lit(1)).alias("rows"), *counts).write.mode("append"))
     if is_path(target):
         writer.parquet(target)
     else:
         writer.saveAsTable(target)
+    return written.get
 
 
-def append_clustered(spark: SparkSession, df: DataFrame, target: str,
-                     date_col: str = DATE_COL, partitions: int | None = None) -> None:
+def append_clustered(spark: SparkSession, df: DataFrame, target: str, *counts: Column,
+                     date_col: str = DATE_COL, partitions: int | None = None) -> dict:
     """Append with files clustered by date; existing files are never rewritten."""
-    append_rows(spark, cluster_by_date(df, date_col, partitions), target)
+    return append_rows(spark, cluster_by_date(df, date_col, partitions), target, *counts)
+
+
+def in_date_order(df: DataFrame, rows_per_file: int = ROWS_PER_FILE,
+                  date_col: str = DATE_COL) -> DataFrame:
+    """Range-partition all rows on the date, about ``rows_per_file`` to a partition, nulls last.
+
+    Rows are told apart by their place in the input too, so a date with very many rows fills several
+    partitions. Any two partitions have at most one date in common.
+    """
+    place = "_place"
+    while place in df.columns:
+        place += "_"
+    keys = [F.col(date_col).asc_nulls_last(), F.col(place)]
+    files = df.count() // rows_per_file + 1
+    return (df.withColumn(place, F.monotonically_increasing_id())
+            .repartitionByRange(files, *keys).sortWithinPartitions(*keys).drop(place))
+
+
+def _location(spark: SparkSession, table: str) -> str:
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
+    return details.where("col_name = 'Location'").first()["data_type"]
+
+
+def rewrite_table(spark: SparkSession, table: str, change: Callable[[DataFrame], DataFrame],
+                  rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Replace all rows of a catalog table by ``change`` of them; returns the table.
+
+    The new rows are written to a folder beside the old one, clustered and sorted by date over the
+    whole table. Pointing the catalog to that folder then switches all readers in one step. If anything
+    fails before, the table is as it was. It also fails, rather than lose rows, if files were added to
+    the table meanwhile. The old folder stays for readers that still use it.
+    """
+    if is_path(table):
+        raise ValueError(f"{table} is a folder, which can't be replaced in one step: "
+                         "create a table over it and rewrite that")
+    spark.catalog.refreshTable(table)
+    current = table_scan(spark, table)
+    files = sorted(current.inputFiles())
+    old = _location(spark, table).rstrip("/")
+    new = f"{re.sub('-v[0-9a-f]{32}$', '', old)}-v{uuid.uuid4().hex}"
+    in_date_order(_by_name(change(current), current.schema), rows_per_file).write.parquet(new)
+    spark.catalog.refreshTable(table)
+    if sorted(table_scan(spark, table).inputFiles()) != files or _location(
+            spark, table).rstrip("/") != old:
+        raise RuntimeError(f"{table} was written to while its new version was built; run again")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new}'")
+    spark.catalog.refreshTable(table)
+    return table_scan(spark, table)
 
 
 # Relational warehouses over JDBC.
