@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelflow.catalog import DATE_COL, PANEL_KEY, VALUE_COL, SeriesCatalog
 from panelflow.functions.dates import format_date, month_name_es, spanish_label
-from panelflow.operators.align import complete_date_facts, valid_facts
+from panelflow.operators.align import complete_date_facts, valid_facts, valid_value
 from panelflow.operators.marks import high_water_marks
 from panelflow.operators.quality import date_coverage
 
@@ -81,6 +81,11 @@ def _target_long(target: DataFrame, catalog: SeriesCatalog) -> DataFrame:
             .select(PANEL_KEY, DATE_COL, "c.position", f"c.{VALUE_COL}"))
 
 
+def stored_values(target: DataFrame, catalog: SeriesCatalog) -> DataFrame:
+    """Stored cells as above, without missing ones (null or NaN)."""
+    return _target_long(target, catalog).where(valid_value(F.col(VALUE_COL)))
+
+
 def skipped_revisions(obs: DataFrame, catalog: SeriesCatalog, target: DataFrame) -> DataFrame:
     """Valid values at or before the mark on stored dates that no stored row holds."""
     facts = _facts_up_to_mark(obs, catalog, _marks(target)).distinct()

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("series_catalog", "panels", "api_payloads", "observations", "panel_target", "load_log")
+TABLES = ("series_catalog", "panels", "api_payloads", "observations", "panel_target", "load_log",
+          "run_responses")
 
 
 def table_path(base: str, name: str) -> str:

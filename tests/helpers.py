@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("series_catalog", "panels", "api_payloads", "observations", "panel_target", "load_log")
+TABLES = ("series_catalog", "panels", "api_payloads", "observations", "panel_target", "load_log",
+          "run_responses")
 
 
 def duck(base: str):
