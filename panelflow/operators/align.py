@@ -145,6 +145,14 @@ def latest_revision_panel(obs: DataFrame, catalog: SeriesCatalog,
     """One row per complete ``(keys, date)``: each series' most recently fetched valid value
     (ties on the fetch time broken by the greater landing id). Revisions replace older
     values instead of multiplying rows, so the date is unique.
+    """
+    wide = latest_values_wide(obs, catalog, keys, time_col, id_col)
+    return wide.where(F.col("_n") == catalog.size).select(*keys, DATE_COL, *catalog.names)
+
+
+def latest_values_wide(obs: DataFrame, catalog: SeriesCatalog, keys: tuple[str, ...] = (PANEL_KEY,),
+                       time_col: str = "fetched_at", id_col: str = "obs_id") -> DataFrame:
+    """The same for every ``(keys, date)`` with a value, complete or not, with their number ``_n``.
 
     Only fixed-width hash aggregations: the latest landing per fetch time, then the latest
     fetch time per series and date (``max_by`` with a primitive ordering each time; a
@@ -162,11 +170,10 @@ def latest_revision_panel(obs: DataFrame, catalog: SeriesCatalog,
         F.max_by(VALUE_COL, id_col).alias(VALUE_COL))
     latest = per_fetch.groupBy(*keys, DATE_COL, "position").agg(
         F.max_by(VALUE_COL, time_col).alias(VALUE_COL))
-    wide = latest.groupBy(*keys, DATE_COL).agg(
+    return latest.groupBy(*keys, DATE_COL).agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.max(F.when(F.col("position") == i, F.col(VALUE_COL))).alias(n)
           for i, n in enumerate(catalog.names)])
-    return wide.where(F.col("_n") == catalog.size).select(*keys, DATE_COL, *catalog.names)
 
 
 def aligned_wide(obs: DataFrame, catalog: SeriesCatalog, keys: tuple[str, ...] = (PANEL_KEY,),

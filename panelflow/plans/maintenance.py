@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.catalog import DATE_COL, PANEL_KEY, load_catalog
 from panelflow.operators.align import build_panel
+from panelflow.operators.history import informative_observations
 from panelflow.session import stage_table
 from panelflow.sources.warehouse import ROWS_PER_FILE, rewrite_table
 from panelflow.tables import read_table
@@ -40,3 +41,10 @@ def recluster_target(spark: SparkSession, table: str,
     """Restore the table's order by date after many appends: few files, each with a narrow range of
     dates. No row is lost or changed; returns the table afterwards."""
     return rewrite_table(spark, table, lambda stored: stored, rows_per_file)
+
+
+def compact_observations(spark: SparkSession, table: str) -> DataFrame:
+    """Drop landed observations that only repeat what was known, which changes no panel, past or
+    present; returns the table afterwards."""
+    return rewrite_table(spark, table, lambda landed: stage_table(informative_observations(landed),
+                                                                  "informative"))
