@@ -11,7 +11,8 @@ item's runs. The search has three steps.
    blocks, with the item's blocks varied by that much, finds every pair within the radius.
 3. The weighted similarity of the pairs found is computed exactly.
 
-Items of fewer than seven words are too short to tell a leak from chance and never match.
+An item of fewer than seven words has at most two runs, so only its very words reach that similarity:
+such items are looked up whole, at every word of every document. Items without words never match.
 Words are separated by ASCII white space and compared without regard to case.
 """
 
@@ -53,6 +54,32 @@ def run_hashes(words: Column, step: int) -> Column:
     return F.get(F.transform(F.array(words), runs), F.lit(0))
 
 
+def short_leaks(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """``row, doc_id, item, start`` of every document row that holds the words of a short item.
+
+    ``items`` has at most ``LEAST_WORDS - 1`` different lengths, and documents are cut only into runs
+    of these. Without short items they aren't read.
+    """
+    wanted = items.select("item", "words", F.size("words").alias("n")).filter(
+        F.col("n").between(1, LEAST_WORDS - 1))
+    sizes = sorted(n for n, in wanted.select("n").distinct().collect())
+    if not sizes:
+        return rows.sparkSession.createDataFrame([], "row long, doc_id long, item long, start int")
+
+    def runs(words: Column, n: int) -> Column:
+        starts = F.when(F.size(words) >= n, F.sequence(F.lit(0), F.size(words) - n))
+        return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda i: F.struct(
+            i.alias("start"), F.xxhash64(F.slice(words, i + 1, n)).alias("run")))
+
+    def cut(words: Column) -> Column:
+        return F.concat(*(runs(words, n) for n in sizes))
+
+    found = rows.select("row", "doc_id", F.inline(F.get(F.transform(F.array(words_of(
+        F.col("text"))), cut), F.lit(0))))
+    return found.join(wanted.select("item", F.xxhash64("words").alias("run")), "run").groupBy(
+        "row", "doc_id", "item").agg(F.min("start").alias("start"))
+
+
 def simhashes(runs: DataFrame, keys: list[str]) -> DataFrame:
     """The SimHash of each group's ``run`` values, repeated ones counting each time.
 
@@ -102,10 +129,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``item_id``, ``similarity``, ``start`` (the first word of the most similar window) and
     ``n_words`` follow. A document shorter than the item is one window.
     """
-    texts = benchmark.select("item_id", words_of(F.col("text")).alias("words")).filter(
-        F.size("words") >= LEAST_WORDS).withColumn("item", F.xxhash64("item_id", "words"))
+    texts = benchmark.select("item_id", words_of(F.col("text")).alias("words")).withColumn(
+        "item", F.xxhash64("item_id", "words"))
     texts = stage_table(texts.dropDuplicates(["item"]), "items")
-    item_runs = texts.select("item", F.size("words").alias("n_words"),
+    item_runs = texts.filter(F.size("words") >= LEAST_WORDS).select("item", F.size("words").alias("n_words"),
                              F.posexplode(run_hashes(F.col("words"), 1)).alias("at", "run"))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     found = rows.select("row", F.posexplode(run_hashes(
@@ -139,9 +166,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "similarity", F.col("shared") / (F.col("total") + F.col("item_total") - F.col("shared")))
     best = similar.filter(F.col("similarity") >= SIMILARITY).groupBy("row", "doc_id", "item").agg(
         F.max(F.struct("similarity", -F.col("start"))).alias("best"))
-    return best.join(texts, "item").select(
-        "row", "doc_id", "item_id", "best.similarity", (-F.col("best.col2")).alias("start"),
-        F.size("words").alias("n_words"))
+    best = best.select("row", "doc_id", "item", "best.similarity", (-F.col("best.col2")).alias("start"))
+    short = short_leaks(rows, texts).withColumn("similarity", F.lit(1.0))
+    return best.unionByName(short).join(texts, "item").select(
+        "row", "doc_id", "item_id", "similarity", "start", F.size("words").alias("n_words"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

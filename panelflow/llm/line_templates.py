@@ -3,8 +3,9 @@
 Lines are parsed as in a log-template tree of fixed depth (He et al., 2017): the first level
 is the number of tokens, the next ``DEPTH`` levels are the leading tokens, and tokens with a
 digit count as a variable field. The other tokens of a line are cut into four equal runs, and
-lines of a leaf follow one template if two of these runs agree or more. A template recurs when at least ``LEAST_TEXTS`` different texts have it, so copies of a document don't make its own
-lines recur. Only DataFrame functions are used, and only hashes are shuffled to find the
+lines of a leaf follow one template if two of these runs agree or more; lines with fewer than four
+other tokens must agree in all of them. A template recurs when at least ``LEAST_TEXTS`` different
+texts have it, so copies of a document don't make its own lines recur. Only DataFrame functions are used, and only hashes are shuffled to find the
 templates.
 """
 
@@ -32,7 +33,7 @@ def lines_of(text: Column) -> Column:
 
 def leaf(line: Column) -> Column:
     """``leaf``, where a line falls in the template tree, and ``runs``, the hashes of the runs of
-    its other tokens; null for a blank line."""
+    its other tokens, or one hash of them all if they are too few; null for a blank line."""
     def parsed(tokens: Column) -> Column:
         rest = F.greatest(F.size(tokens) - DEPTH, F.lit(0))
         cuts = [F.floor(rest * k / RUNS).cast("int") for k in range(RUNS + 1)]
@@ -40,7 +41,8 @@ def leaf(line: Column) -> Column:
                 for low, high in zip(cuts, cuts[1:])]
         return F.when(F.size(tokens) > 0, F.struct(
             F.xxhash64(F.size(tokens), F.slice(tokens, 1, DEPTH)).alias("leaf"),
-            F.array(*runs).alias("runs")))
+            F.when(rest >= RUNS, F.array(*runs)).otherwise(F.array(F.hash(F.slice(
+                tokens, DEPTH + 1, RUNS)))).alias("runs")))
 
     tokens = F.transform(F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), ""), lambda t: F.when(
         t.rlike("[0-9]"), FIELD).otherwise(t))
@@ -65,9 +67,12 @@ def template_lines(docs: DataFrame) -> DataFrame:
             "parsed is not null").select("row", "content", "line", "parsed.*")
     lines = stage_table(lines, "lines")
     lines = stage_table(lines.join(_recurring(lines, "leaf"), "leaf"), "crowded")
-    lines = lines.select("row", "content", "line", F.explode(F.array(*(
+    pairs = F.array(*(
         F.xxhash64("leaf", F.lit(a), F.lit(b), F.get("runs", F.lit(a)), F.get("runs", F.lit(b)))
-        for a, b in combinations(range(RUNS), 2)))).alias("template"))
+        for a, b in combinations(range(RUNS), 2)))
+    lines = lines.select("row", "content", "line", F.explode(F.when(
+        F.size("runs") == RUNS, pairs).otherwise(F.array(F.xxhash64("leaf", "runs")))).alias(
+            "template"))
     return lines.join(_recurring(lines, "template"), "template").groupBy("row").agg(
         F.collect_set("line").alias("dropped"))
 

@@ -33,7 +33,7 @@ PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence
 
 
 def byte_level_encoding(path: str):
-    """An encoder of ordinary text with the vocabulary of a byte-level BPE tokenizer file."""
+    """An encoder with the vocabulary and the added tokens of a byte-level BPE tokenizer file."""
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
@@ -41,11 +41,11 @@ def byte_level_encoding(path: str):
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
     byte_of = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
-    special = {t["content"] for t in told["added_tokens"]}
+    special = {t["content"]: t["id"] for t in told["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): rank
              for token, rank in told["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=special)
 
 
 class HarmonicPacker:
@@ -136,7 +136,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame
             done = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(),
                                     batch.column("text").to_pylist()):
-                ids = encoding.encode_ordinary(text)
+                ids = encoding.encode(text, allowed_special="all")
                 ids.append(END_OF_DOCUMENT)
                 done += packer.add(doc_id, np.array(ids, "<u4"))
             yield rows(done)

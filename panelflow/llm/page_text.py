@@ -11,7 +11,8 @@ page, so a host with any number of pages is counted by partial aggregation.
 
 Tag names choose among the slots: if an ``article`` or ``main`` element has any, the main text is
 there alone, and menus, headers, footers, sidebars, notices, adverts, forms and reader comments
-never hold it. Inside an article a block goes only as a whole, so that sentences stay complete,
+never hold it. These are known by their tag, or by a class, id or role that says nothing else:
+``comment-list`` names comments, but ``content-with-comments`` doesn't. Inside an article a block goes only as a whole, so that sentences stay complete,
 and an article that repeats from end to end is a copy, not a template, and stays.
 """
 
@@ -49,6 +50,19 @@ OTHER_NAMES = frozenset(
     "cookie cookies disqus footer header menu nav navbar navigation newsletter notice notices "
     "promo promotion related share sharing sidebar social sponsor sponsored subscribe "
     "complementary contentinfo search".split())
+# Words that say where or how an element is laid out, not what it holds.
+LAYOUT_NAMES = frozenset(
+    "area bar block body bottom box container content entry form global group inner item items left "
+    "link links list main outer page panel post primary right secondary section site slot thread top "
+    "unit widget wrap wrapper".split())
+
+
+def holds_no_main_text(tag: str, names: set[str]) -> bool:
+    """Whether an element's tag or one of its whole names tells that no main text is in it."""
+    if tag in ("html", "body"):
+        return False
+    words = [set(re.findall("[a-z]+", name)) for name in names]
+    return tag in OTHER or any(w & OTHER_NAMES and w <= OTHER_NAMES | LAYOUT_NAMES for w in words)
 
 
 def text_runs(page: str) -> Iterator[tuple[str, str, int]]:
@@ -79,12 +93,12 @@ def text_runs(page: str) -> Iterator[tuple[str, str, int]]:
         elif name not in LOOSE and not token[4].endswith("/"):
             stack.append((name, path, region))
             names = {w for m in NAMED.finditer(token[4])
-                     for w in re.split(r"[^a-z]+", m[1].lower())}
-            if name in OTHER or names & OTHER_NAMES:
+                     for w in re.sub("(?<=[a-z])(?=[A-Z])", "-", m[1]).strip("\"'").lower().split()}
+            if holds_no_main_text(name, names):
                 region = -1
             elif name in ("article", "main") and region == 0:
                 region = 1
-            path = f"{path}/{name}.{'.'.join(sorted(names - {''}))}" if names else f"{path}/{name}"
+            path = f"{path}/{name}.{'.'.join(sorted(names))}" if names else f"{path}/{name}"
 
 
 def _hashed(*parts: object) -> int:

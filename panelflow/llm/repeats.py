@@ -5,6 +5,9 @@ it, the one with the smallest hash. Equal strings have equal anchors, so only st
 same anchor need comparing. The stretch of text that an anchor answers for is its context.
 
 * Contexts that occur twice as a whole are repeated from end to end.
+* Equal strings agree on everything around their anchor, and so on one of ``FRAMES`` shorter strings
+  that lie at fixed places around it. A context that shares none of these with another one of its
+  anchor holds no repeat and is left out.
 * The other contexts of an anchor are compared through an enhanced suffix array. A scan with a
   stack walks its tree of common-prefix intervals. An interval whose occurrences differ in the
   byte before them is a maximal repeat, and all its occurrences are reported.
@@ -27,11 +30,14 @@ from panelflow.tables import read_table
 
 LENGTH = 400
 GRAM = 48
+FRAMES = 4
 ARRAY_BYTES = 1 << 20
 MANY_CONTEXTS = 4096
 SYMBOLS = 7  # nine-bit symbols in a 64-bit number
 _VALUE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
-ANCHOR_SCHEMA = "row long, low long, high long, key long, context long"
+FRAME_COLUMNS = [f"frame{k}" for k in range(FRAMES)]
+ANCHOR_SCHEMA = ", ".join(f"{name} long" for name in (
+    "row", "low", "high", "key", "context", *FRAME_COLUMNS))
 SPAN_SCHEMA = "row long, low long, high long"
 
 
@@ -48,10 +54,11 @@ def string_hashes(total: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.nd
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """First and last-plus-one string start of each anchor, its hash and its context's hash."""
+    """First and last-plus-one string start of each anchor, its hash, its context's hash and those of
+    its frames, 0 for frames that reach beyond the context."""
     starts = len(data) - LENGTH + 1
     if starts <= 0:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * (2 + FRAMES)
     total = _prefix_sums(data)
     at = np.arange(len(data) - GRAM + 1)
     grams = string_hashes(total, at, at + GRAM)
@@ -62,12 +69,13 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
         width += step
     # the first place of each minimum: a gram's next window either holds it or begins anew
     order = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-    low, high = [], []
+    low, high, places = [], [], []
     for begin, end in zip(order.tolist(), [*order[1:].tolist(), starts]):
         where = np.flatnonzero(grams[begin:end + wanted - 1] == least[begin]) + begin
         if len(where) == 1:
             low.append(begin)
             high.append(end)
+            places.append(int(where[0]))
         else:  # the same gram again: each of its places answers for the starts up to it
             ends = np.minimum(where + 1, end)
             ends = ends[np.concatenate(([True], ends[1:] > ends[:-1]))]
@@ -76,9 +84,16 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
                 ends = np.append(ends, end)
             low += [begin, *ends[:-1].tolist()]
             high += ends.tolist()
-    low, high = np.array(low), np.array(high)
-    keys = least[low]
-    return low, high, keys, string_hashes(total, low, high - 1 + LENGTH)
+            places += where[np.searchsorted(where, low[-len(ends):])].tolist()
+    low, high, places = np.array(low), np.array(high), np.array(places)
+    stops = high - 1 + LENGTH
+    frames = []
+    for k in range(FRAMES):  # for strings that start up to a step further from the anchor
+        begins = places - (LENGTH - GRAM) * k // FRAMES
+        ends = places + LENGTH - (LENGTH - GRAM) * (k + 1) // FRAMES
+        frames.append(string_hashes(total, np.maximum(begins, 0), np.minimum(ends, len(data)))
+                      * ((begins >= low) & (ends <= stops)))
+    return low, high, least[low], string_hashes(total, low, stops), *frames
 
 
 def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,11 +101,11 @@ def _anchor_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         data, bounds = text_bytes(batch.column("text"))
         out = []
         for row, begin, end in zip(batch.column("row").to_pylist(), bounds[:-1], bounds[1:]):
-            low, high, keys, contexts = anchors(data[begin:end])
-            out.append((np.full(len(low), row), low, high, keys.view(np.int64),
-                        contexts.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)],
-                                         names=["row", "low", "high", "key", "context"])
+            low, high, *hashes = anchors(data[begin:end])
+            out.append((np.full(len(low), row), low, high, *(h.view(np.int64) for h in hashes)))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(c)) for c in zip(*out)],
+            names=[c.split()[0] for c in ANCHOR_SCHEMA.split(", ")])
 
 
 def suffix_array(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -249,6 +264,15 @@ def _context_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                              names=["key", "many", "row", "low", "text"])
 
 
+def _with_company(contexts: DataFrame) -> DataFrame:
+    """The contexts that share a frame with another one of their anchor."""
+    frames = contexts.select("key", "context", F.posexplode("frames").alias("frame", "hash")).filter(
+        "hash <> 0")
+    shared = frames.groupBy("key", "frame", "hash").agg(F.count("*").alias("n")).filter("n > 1")
+    met = frames.join(shared, ["key", "frame", "hash"], "left_semi")
+    return contexts.join(met, ["key", "context"], "left_semi")
+
+
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """``row``, ``low`` and ``high`` of repeated byte spans; those of a row may overlap.
 
@@ -263,9 +287,10 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     whole = known.filter("copies > 1").select("row", "low", (F.col("high") - 1 + LENGTH).alias(
         "high"))
     # one occurrence stands for all equal contexts
-    wanted = known.filter("contexts > 1").groupBy("key", "context").agg(
-        F.min(F.struct("row", "low", "high")).alias("one"), F.first("contexts").alias("contexts"))
-    wanted = wanted.select("one.row", F.struct(
+    wanted = stage_table(known.filter("contexts > 1").groupBy("key", "context").agg(
+        F.min(F.struct("row", "low", "high")).alias("one"), F.first("contexts").alias("contexts"),
+        F.first(F.array(*FRAME_COLUMNS)).alias("frames")), "single")
+    wanted = _with_company(wanted).select("one.row", F.struct(
         "key", (F.col("contexts") > MANY_CONTEXTS).alias("many"), "one.low", "one.high"
     ).alias("wanted")).groupBy("row").agg(F.collect_list("wanted").alias("wanted"))
     texts = stage_table(rows.join(wanted, "row").mapInArrow(

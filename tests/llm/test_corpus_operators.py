@@ -121,6 +121,32 @@ def test_benchmark_leaks(spark, docs, none):
     assert contamination.leaks(docs, items.filter("false")).count() == 0
 
 
+def test_short_items_match_word_for_word(spark, tmp_path):
+    # Made-up documents and items of one to six words.
+    rows = [(1, "a b c D e f g"), (2, "a b c d e x g"), (3, "Alone"), (4, None), (5, ""), (6, "b  c")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "t"))
+    items = spark.createDataFrame([(1, "a b c d e f"), (2, "c d e x"), (3, "alone"), (4, "b c"),
+                                   (5, ""), (6, None), (7, "g a")], "item_id long, text string")
+    found = contamination.leaks(spark.read.parquet(str(tmp_path / "t")), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.similarity) for r in found) == [
+        (1, 1, 0, 1.0), (1, 4, 1, 1.0), (2, 2, 2, 1.0), (2, 4, 1, 1.0), (3, 3, 0, 1.0), (6, 4, 0, 1.0)]
+
+
+def test_token_ids_equal_those_of_the_tokenizers_library(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>", "x <|endoftext", " é\t\n  ñ 12's ",
+             "  <|endoftext|>\n\n 😀 it's", "", "\x00\u2028 \u3000x"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = {i: Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids + [1]
+            for i, t in enumerate(texts)}
+    parts = defaultdict(list)
+    for r in packing.pack(table, path).collect():
+        parts[r.doc_id].append((r.start, np.frombuffer(r.ids, "<u4").tolist()))
+    assert {i: [t for _, piece in sorted(p) for t in piece] for i, p in parts.items()} == want
+
+
 def test_packing_is_a_round_trip(docs, none):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoding, parts, places = packing.byte_level_encoding(tokenizer), defaultdict(list), defaultdict(list)
@@ -239,6 +265,16 @@ def test_lines_that_only_begin_alike_stay(spark, tmp_path):
         assert (r.text, r.n_dropped) == (dict(rows)[r.doc_id].split("\n")[0], 1)
 
 
+def test_short_lines_are_compared_whole(spark, tmp_path):
+    # Made-up lines of five to seven words that open alike; only the last one of each text recurs.
+    name = "abcdefghijkl"
+    rows = [(i, f"This is one of {name[i] * 4}\nThis is one of {name[i] * 3} now\nThis is one of "
+                f"{name[i]} in {name[i] * 2}\nThis is one of us") for i in range(12)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "t"))
+    for r in line_templates.drop_template_lines(spark.read.parquet(str(tmp_path / "t"))).collect():
+        assert r.text == "\n".join(dict(rows)[r.doc_id].split("\n")[:3])
+
+
 def test_url_lists_as_they_stood(spark, tmp_path):
     day = lambda n: dt.datetime(2023, 1, 1) + dt.timedelta(n)
     changes = spark.createDataFrame(
@@ -285,3 +321,26 @@ def test_text_that_repeats_inside_articles_is_left_out(spark):
     assert got == {i: f"Story {i} of the day" for i in range(7)} | {
         10 + i: f"One long story Read {i} times" for i in range(4)} | {
         20 + i: "The same story" for i in range(4)}
+
+
+def test_names_that_only_mention_other_parts_keep_the_article():
+    # Made-up pages.
+    keep = ['<body class="single has-sidebar"><article>A b</article></body>',
+            '<div id="content-with-comments"><p>A b</p></div>',
+            '<article class="post share-enabled">A b</article>', "<body id=header>A b</body>"]
+    drop = ['<article class="comment">Nice</article>', '<div class="comment-list"><p>Nice</div>',
+            "<div id=siteHeader>Menu</div>", '<section role="navigation">Menu</section>',
+            '<div class="x ad">Buy</div>']
+    assert [page_text.main_text(p) for p in keep] == ["A b"] * len(keep)
+    assert [page_text.main_text(p + "<main>A b</main>" * (i == 0)) for i, p in enumerate(drop)] == [
+        "A b", *[""] * (len(drop) - 1)]
+
+
+def test_the_template_decides_what_tags_leave_open(spark):
+    # Made-up pages of one host, whose menu, notice and footer have no telling tags or names.
+    page = "<div>Home</div><div>All news</div><div><p>Story {0} begins</p><p>Sign up here</p></div>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(5)]
+    got = page_text.extract_main_text(spark.createDataFrame(
+        rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in got} == {f"Story {i} begins" for i in range(5)}
+    assert page_text.main_text(rows[0][2]) == "Home All news Story 0 begins Sign up here"
