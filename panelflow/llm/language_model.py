@@ -220,12 +220,15 @@ def rare_words(rows: DataFrame, vocabulary: Broadcast, parts: int) -> DataFrame:
             kind = (classes[rare][at] - OWN_CLASSES - 1).astype(np.uint8)
             many = np.bincount(owner, minlength=len(unique)).astype(np.uint32)
             part = (unique % np.uint64(parts)).astype(np.int64)
+            # The rows of a slice are numbered in sequence, so its first number tells them all.
             ids = batch.column("row").to_numpy()
+            if len(ids) and ids[-1] - ids[0] != len(ids) - 1:
+                raise ValueError("rows must be read from a table, not filtered or moved")
             for k in np.unique(part).tolist():
                 mine = part == k
                 own = mine[owner]
                 yield pa.RecordBatch.from_arrays([pa.array([k]), *(pa.array([x.tobytes()]) for x in (
-                    unique[mine], learnt[mine], kind[mine], many[mine], ids,
+                    unique[mine], learnt[mine], kind[mine], many[mine], ids[:1],
                     doc[own].astype(np.uint32), counts[own].astype(np.uint32)))],
                     names=["part", *(f"c{i}" for i in range(7))])
 
@@ -243,8 +246,8 @@ def rare_words(rows: DataFrame, vocabulary: Broadcast, parts: int) -> DataFrame:
             c = np.repeat(count[back[low:low + len(many)]], many)
             low += len(many)
             own = np.unique(doc)
-            replies.append((ids[0], ids[own], *(np.bincount(doc, times * x, len(ids))[own]
-                                                for x in (np.log10(c + 0.5), c > 0))))
+            replies.append((ids[0], ids[0] + own, *(np.bincount(doc, times * x)[own]
+                                                    for x in (np.log10(c + 0.5), c > 0))))
         return pa.table({"home": [r[0] for r in replies]} | {
             name: [r[k].astype(kind).tobytes() for r in replies]
             for k, (name, kind) in enumerate(reply.items(), 1)})
