@@ -1,4 +1,4 @@
-"""Reports on the indicators for analysts: months, and daily panels without holes."""
+"""Reports on the indicators for analysts: months, daily panels without holes, unusual new values."""
 
 from __future__ import annotations
 
@@ -45,3 +45,33 @@ def carried_forward_panel(obs: DataFrame, catalog: SeriesCatalog) -> DataFrame:
         F.last(name, ignorenulls=True).over(so_far).alias(name) for name in catalog.names])
     known = sum((F.col(name).isNotNull().cast("bigint") for name in catalog.names), F.lit(0))
     return filled.withColumn("carried", known - F.col("_n")).drop("_n")
+
+
+def new_value_jumps(new_rows: DataFrame, target: DataFrame, catalog: SeriesCatalog) -> DataFrame:
+    """How far each value about to be appended lies from the one before, against the series' past.
+
+    A series' level on a date is its greatest value there. ``jump`` is a new value's relative distance
+    from the last level before it, ``history`` the number of jumps between stored levels, and ``larger``
+    how many of them exceed this one. A series has at most one level a day, so its jumps fit one list.
+    """
+    key = [PANEL_KEY, "position"]
+    new = stored_values(new_rows, catalog).distinct()
+    cells = new.withColumn("old", F.lit(False)).unionByName(
+        stored_values(target, catalog).withColumn("old", F.lit(True)))
+    levels = cells.groupBy(*key, DATE_COL).agg(F.max(VALUE_COL).alias("level"),
+                                               F.bool_or("old").alias("old")).withColumn(
+        "previous", F.lag("level").over(Window.partitionBy(*key).orderBy(DATE_COL)))
+
+    def jump(value: str):
+        v, p = F.col(value), F.col("previous")
+        finite = (F.abs(v) < float("inf")) & (F.abs(p) < float("inf")) & (p != 0)
+        return F.when(finite, F.abs(v - p) / F.abs(p))
+
+    past = levels.where("old").groupBy(*key).agg(F.collect_list(jump("level")).alias("past"))
+    past_jumps = F.coalesce("past", F.array().cast("array<double>"))
+    larger = F.size(F.filter(past_jumps, lambda other: other > F.col("jump"))).cast("bigint")
+    return (new.join(levels.select(*key, DATE_COL, "previous"), [*key, DATE_COL])
+            .withColumn("jump", jump(VALUE_COL)).join(past, key, "left").select(
+                PANEL_KEY, DATE_COL, catalog.name_of(F.col("position")).alias("series"), VALUE_COL,
+                "previous", "jump", F.size(past_jumps).cast("bigint").alias("history"),
+                F.when(F.col("jump").isNotNull(), larger).alias("larger")))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.catalog import load_catalog
-from panelflow.operators import history, indicators, lineage, schedule
+from panelflow.operators import correlations, history, indicators, lineage, schedule
+from panelflow.plans.loading import select_new_rows
 from panelflow.tables import read_table
 
 
@@ -40,3 +41,17 @@ def carried_forward_panel(spark: SparkSession, base: str) -> DataFrame:
     """A daily panel without holes: every series at its last known value."""
     return indicators.carried_forward_panel(read_table(spark, base, "observations"),
                                             load_catalog(spark, base))
+
+
+def new_value_jumps(spark: SparkSession, base: str) -> DataFrame:
+    """How unusual each value is that the next load would append."""
+    return indicators.new_value_jumps(select_new_rows(spark, base),
+                                      read_table(spark, base, "panel_target"),
+                                      load_catalog(spark, base))
+
+
+def lead_lag_correlations(spark: SparkSession, base: str,
+                          max_lag: int = correlations.MAX_LAG) -> DataFrame:
+    """How the daily changes of every two stored indicators go together, up to ``max_lag`` dates apart."""
+    return correlations.lead_lag_correlations(read_table(spark, base, "panel_target"),
+                                              load_catalog(spark, base), max_lag)

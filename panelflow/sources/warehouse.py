@@ -131,7 +131,7 @@ def _location(spark: SparkSession, table: str) -> str:
 
 
 def rewrite_table(spark: SparkSession, table: str, change: Callable[[DataFrame], DataFrame],
-                  rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+                  rows_per_file: int = ROWS_PER_FILE, date_col: str = DATE_COL) -> DataFrame:
     """Replace all rows of a catalog table by ``change`` of them; returns the table.
 
     The new rows are written to a folder beside the old one, clustered and sorted by date over the
@@ -147,7 +147,8 @@ def rewrite_table(spark: SparkSession, table: str, change: Callable[[DataFrame],
     files = sorted(current.inputFiles())
     old = _location(spark, table).rstrip("/")
     new = f"{re.sub('-v[0-9a-f]{32}$', '', old)}-v{uuid.uuid4().hex}"
-    in_date_order(_by_name(change(current), current.schema), rows_per_file).write.parquet(new)
+    in_date_order(_by_name(change(current), current.schema), rows_per_file,
+                  date_col).write.parquet(new)
     spark.catalog.refreshTable(table)
     if sorted(table_scan(spark, table).inputFiles()) != files or _location(
             spark, table).rstrip("/") != old:

@@ -80,3 +80,36 @@ def test_rows_appended_meanwhile_are_not_lost(spark, table):
     with pytest.raises(RuntimeError, match="written to"):
         warehouse.rewrite_table(spark, name, while_another_writes)
     assert spark.table(name).count() == 2
+
+
+def test_a_logged_load_counts_what_it_wrote(spark, sf0001, table, scratch):
+    read = lambda name: spark.read.parquet(f"{sf0001}/{name}.parquet")
+    target = f"{scratch}/target"
+    read("panel_target").write.parquet(target)
+    log = table(read("load_log"))
+    old = multiset(read("load_log").collect())
+    new = loading.select_new_rows(spark, sf0001).groupBy("panel_id").count().collect()
+    ran = loading.logged_daily_load(spark, sf0001, target, log).collect()
+    assert {r.panel_id: r.rows_written for r in ran if r.rows_written} == dict(map(tuple, new))
+    assert sum(r.rows_written for r in ran) == (
+        spark.read.parquet(target).count() - read("panel_target").count())
+    assert {(r.state, r.note, r.finished_at >= r.started_at) for r in ran} == {("committed", None, True)}
+    assert multiset(spark.table(log).collect()) == old + multiset(ran)
+    again = loading.logged_daily_load(spark, sf0001, target, log).collect()
+    assert {r.rows_written for r in again} == {0}
+    assert len({r.run_id for r in spark.table(log).collect()}) == sum(old.values()) + 2 * len(ran)
+
+
+def test_a_failed_load_is_logged_as_failed(spark, sf0001, table, scratch, monkeypatch):
+    log = table(spark.read.parquet(f"{sf0001}/load_log.parquet"))
+
+    def full_disk(*_):
+        states = [r.state for r in spark.table(log).where("run_date = '2025-01-01'").collect()]
+        assert states and set(states) == {"started"}
+        raise OSError("disk full")
+
+    monkeypatch.setattr(loading, "append_clustered", full_disk)
+    with pytest.raises(OSError, match="disk full"):
+        loading.logged_daily_load(spark, sf0001, f"{scratch}/target", log)
+    ran = spark.table(log).where("run_date = '2025-01-01'").collect()
+    assert {(r.state, r.note, r.rows_written) for r in ran} == {("failed", "OSError: disk full", None)}
