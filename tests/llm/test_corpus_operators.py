@@ -13,6 +13,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelflow.llm import (contamination, exact_dedup, language_model, line_templates,
                            near_duplicates, packing, page_text, quality, repeats, url_lists)
@@ -336,6 +337,39 @@ def test_names_that_only_mention_other_parts_keep_the_article():
         "A b", *[""] * (len(drop) - 1)]
 
 
+def test_long_lines_recur_from_two_texts_unless_these_are_near_copies(spark, tmp_path):
+    passage, own = prose(700, 60), prose(701, 60)
+    rows = {1: f"{prose(710, 80)}\n{passage}\n{prose(711, 9)}",
+            2: f"{passage}\n{prose(712, 90)}",
+            3: f"{own}\n{prose(713, 60)} one", 4: f"{own}\n{prose(713, 60)} two",
+            5: f"{prose(714, 20)}\n{prose(715, 30)}", 6: f"{prose(714, 20)}\n{prose(716, 30)}",
+            7: f"{prose(717, 3000)}\n{prose(718, 55)}", 8: "", 9: None}
+    spark.createDataFrame([*rows.items(), (1, rows[1])], "doc_id long, text string").withColumns({
+        "content": F.lit(1), "check": F.lit(2), "whole": F.lit(3)}).write.parquet(
+            str(tmp_path / "t"))
+    got = line_templates.drop_template_lines(spark.read.parquet(str(tmp_path / "t"))).collect()
+    assert len(got) == len(rows) + 1
+    for r in got:
+        lines = (rows[r.doc_id] or "").split("\n")
+        assert r.text == "\n".join(line for line in lines if line != passage)
+        assert (r.content, r.check, r.whole, r.n_lines) == (1, 2, 3, len(lines))
+
+
+def test_sketches_estimate_the_overlap_of_word_pairs(spark):
+    def pairs(text):
+        words = text.split()
+        return set(zip(words, words[1:]))
+
+    texts = [(prose(k, 900), edited(prose(k, 900), every)) for k, every in enumerate((3, 9, 40))]
+    got = spark.createDataFrame([*texts, ("", "one"), ("a b", "a b")], "a string, b string").select(
+        "a", "b", line_templates.similarity(line_templates.sketch(F.col("a")),
+                                            line_templates.sketch(F.col("b"))).alias("s")).collect()
+    for r in got[:3]:
+        a, b = pairs(r.a), pairs(r.b)
+        assert abs(r.s - len(a & b) / len(a | b)) < 0.2
+    assert got[4].s == 1
+
+
 def test_the_template_decides_what_tags_leave_open(spark):
     # Made-up pages of one host, whose menu, notice and footer have no telling tags or names.
     page = "<div>Home</div><div>All news</div><div><p>Story {0} begins</p><p>Sign up here</p></div>"
