@@ -40,3 +40,20 @@ def test_filters_send_no_other_requests_and_tasks_share_one_rate(spark):
     start = time.monotonic()
     assert table.where("panel_id = 3 OR panel_id = 4").where("panel_id IN (3, 4)").count() == 6
     assert time.monotonic() - start >= 2.5
+
+
+def test_stored_requests_are_shared_out_by_file(spark, scratch):
+    register(spark)
+    folder = f"{scratch}/requests"
+    spark.createDataFrame([(i, i % 5, "usd", data(f"answer {i}")) for i in range(300)],
+                          "response_id long, panel_id long, code string, url string").repartition(
+                              3).write.parquet(folder)
+    table = spark.read.format("series_api").options(pause=0, tasks=2).load(folder)
+    assert table.rdd.getNumPartitions() == 2
+    assert sorted((r.response_id, r.panel_id, r.body, r.error) for r in table.collect()) == [
+        (i, i % 5, f"answer {i}", None) for i in range(300)]
+    start = time.monotonic()
+    slow = spark.read.format("series_api").options(pause=0.5, tasks=2).load(folder)
+    wanted = slow.where("panel_id = 3 AND response_id IN (3, 8, 9)")
+    assert sorted(r.body for r in wanted.collect()) == ["answer 3", "answer 8"]
+    assert time.monotonic() - start < 30  # all of them would take two and a half minutes
