@@ -65,11 +65,16 @@ def streaming_incremental_append(spark: SparkSession, base: str, target: str,
 
 def streaming_late_rows(spark: SparkSession, base: str, folder: str, delay_days: int = 30,
                         sink: str | None = None, stats: str | None = None,
-                        checkpoint: str | None = None) -> DataFrame:
+                        checkpoint: str | None = None,
+                        files_per_batch: int | None = 1) -> DataFrame:
     """Counts of the rows dropped as too late, per micro-batch, for observation files arriving
-    in ``folder``, one file per micro-batch in arrival order."""
+    in ``folder``, one file per micro-batch in arrival order.
+
+    Without ``files_per_batch``, all files that have arrived since the last run are one
+    micro-batch, for deliveries of several files.
+    """
     schema = read_table(spark, base, "observations").schema
-    stream = ps.observation_stream(spark, folder, schema, files_per_batch=1)
+    stream = ps.observation_stream(spark, folder, schema, files_per_batch)
     return ps.late_rows_stream(spark, stream, load_catalog(spark, base),
                                sink or work_path(spark, "timely_rows"),
                                stats or work_path(spark, "late_rows"),

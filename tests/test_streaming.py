@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelflow.catalog import load_catalog
 from panelflow.operators.align import build_panel
 from panelflow.plans import staging
+from panelflow.streaming import jobs
 from panelflow.streaming import panel_stream as ps
 from tests.helpers import multiset
 
@@ -67,6 +68,17 @@ def test_late_rows_are_counted_against_earlier_batches(spark, sf0001, scratch):
     assert sorted(r.obs_id for r in spark.read.parquet(folders[0]).collect()) == [1, 3]
 
 
+def test_late_rows_take_files_that_arrive_together_as_one_batch(spark, sf0001, scratch):
+    schema = spark.read.parquet(f"{sf0001}/observations.parquet").schema
+    folders = {name: os.path.join(scratch, name) for name in ("sink", "stats", "checkpoint")}
+    for name, day in (("a", dt.date(2024, 3, 31)), ("b", dt.date(2024, 4, 1))):
+        rows = [(ord(name) * 10 + i, 1, "usd", day, 1.0, dt.datetime(2024, 4, 2)) for i in range(6)]
+        spark.createDataFrame(rows, schema).repartition(3).write.parquet(f"{scratch}/in/{name}")
+        counts = jobs.streaming_late_rows(spark, sf0001, f"{scratch}/in/*", files_per_batch=None,
+                                          **folders)
+    assert [r.input_rows for r in counts.orderBy("batch_id").collect()] == [6, 6]
+
+
 def test_payload_landing_stream_lands_each_payload_once(spark, sf0001, scratch):
     schema = spark.read.parquet(f"{sf0001}/api_payloads.parquet").schema
     folder = os.path.join(scratch, "arrivals")
