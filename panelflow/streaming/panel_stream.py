@@ -1,7 +1,7 @@
 """Structured Streaming jobs over arriving observations and payloads.
 
 * ``complete_rows_stream``: complete panel rows as soon as a date becomes complete or gains a
-  value. State is kept per ``(panel, date)`` in Spark's state store (the distinct valid facts
+  value. State is kept per panel and quarter in Spark's state store (the distinct valid facts
   seen so far), so each micro-batch costs what it brings, and a restart resumes from the
   checkpoint without losing or repeating rows. Values only add rows, so the union of all
   emitted rows equals the batch panel on the whole input.
@@ -21,6 +21,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,11 @@ from panelflow.operators.align import all_present, present_series, valid_facts
 from panelflow.operators.marks import after_mark
 from panelflow.operators.quality import valid_observations
 
-FACT_STATE = T.StructType([T.StructField("positions", T.ArrayType(T.IntegerType())),
+FACT_COLUMNS = ["_day", "position", VALUE_COL]
+FACT_STATE = T.StructType([T.StructField("days", T.ArrayType(T.IntegerType())),
+                           T.StructField("positions", T.ArrayType(T.IntegerType())),
                            T.StructField("valores", T.ArrayType(T.DoubleType()))])
+ROWS_AT_ONCE = 4096
 
 
 def observation_stream(spark: SparkSession, folder: str, schema: T.StructType,
@@ -45,52 +49,68 @@ def observation_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+def _new_combinations(facts: list[list], n_known: int, n_series: int
+                      ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Days and values of the complete rows that use a fact after the first ``n_known``."""
+    day, position, value = map(np.array, facts)
+    order = np.lexsort((position, day))
+    day, position, value = day[order], position[order], value[order]
+    new = order >= n_known
+    days, begins, counts = np.unique(day, return_index=True, return_counts=True)
+    first = np.ones(len(day), bool)  # of its day and series
+    first[1:] = (day[1:] != day[:-1]) | (position[1:] != position[:-1])
+    complete = (np.add.reduceat(first.astype(int), begins) == n_series) & np.logical_or.reduceat(
+        new, begins)
+    single = complete & (counts == n_series)
+    if single.any():
+        yield days[single], value[np.repeat(single, counts)].reshape(-1, n_series)
+    for k in np.flatnonzero(complete & ~single):
+        places = np.arange(begins[k], begins[k] + counts[k])
+        choices = itertools.product(*np.split(places, np.flatnonzero(first[places])[1:]))
+        while some := list(itertools.islice(choices, ROWS_AT_ONCE)):
+            rows = np.array(some)
+            rows = rows[new[rows].any(axis=1)]
+            if len(rows):
+                yield np.full(len(rows), days[k]), value[rows]
+
+
 def _new_rows_emitter(n_series: int, keys: tuple[str, ...]):
-    """Per-key state update: remember distinct facts, emit combinations using a new one."""
+    """State update of a quarter: remember distinct facts, emit combinations using a new one."""
 
     def emit(key: tuple, batches: Iterator[pd.DataFrame],
              state: GroupState) -> Iterator[pd.DataFrame]:
-        known: set[tuple[int, float]] = set()
-        if state.exists:
-            positions, values = state.get
-            known = set(zip(positions, values))
-        new: set[tuple[int, float]] = set()
-        for pdf in batches:
-            for p, v in zip(pdf["position"].tolist(), pdf[VALUE_COL].tolist()):
-                if (p, v) not in known:
-                    new.add((p, v))
-        if not new:
-            return
-        facts = known | new
-        ordered = sorted(facts)
-        state.update(([p for p, _ in ordered], [v for _, v in ordered]))
-        per_series: list[list[float]] = [[] for _ in range(n_series)]
-        for p, v in ordered:
-            per_series[p].append(v)
-        if any(not values for values in per_series):
+        known = dict.fromkeys(zip(*state.get)) if state.exists else {}  # in order of arrival
+        n_known = len(known)
+        for facts in batches:
+            known.update(dict.fromkeys(zip(*(facts[c].tolist() for c in FACT_COLUMNS))))
+        if len(known) == n_known:
             return
-        rows = [combo for combo in itertools.product(*per_series)
-                if any((i, v) in new for i, v in enumerate(combo))]
-        if rows:
-            out = pd.DataFrame(rows, columns=[f"_s{i}" for i in range(n_series)])
-            for k, value in zip((*keys, DATE_COL), key):
-                out.insert(len(out.columns) - n_series, k, value)
-            yield out
+        columns = [list(c) for c in zip(*known)]
+        state.update(tuple(columns))
+        for days, values in _new_combinations(columns, n_known, n_series):
+            yield pd.DataFrame(dict(zip(keys, key)) | {"_day": days} | {
+                f"_s{i}": values[:, i] for i in range(n_series)})
 
     return emit
 
 
 def complete_rows(facts: DataFrame, catalog: SeriesCatalog,
                   keys: tuple[str, ...] = (PANEL_KEY,)) -> DataFrame:
-    """Streaming complete panel rows from a stream of facts ``(*keys, fecha, position, valor)``."""
+    """Streaming complete panel rows from a stream of facts ``(*keys, fecha, position, valor)``.
+
+    A call of the state update costs far more than the few facts of a date, so each handles the
+    dates of a quarter.
+    """
     out_schema = T.StructType(
         [T.StructField(k, facts.schema[k].dataType) for k in keys]
-        + [T.StructField(DATE_COL, T.DateType())]
+        + [T.StructField("_day", T.IntegerType())]
         + [T.StructField(f"_s{i}", T.DoubleType()) for i in range(catalog.size)])
-    rows = (facts.groupBy(*keys, DATE_COL)
+    rows = (facts.select(*keys, (F.year(DATE_COL) * 4 + F.quarter(DATE_COL)).alias("_quarter"),
+                         F.unix_date(DATE_COL).alias("_day"), "position", VALUE_COL)
+            .groupBy(*keys, "_quarter")
             .applyInPandasWithState(_new_rows_emitter(catalog.size, keys), out_schema,
                                     FACT_STATE, "append", GroupStateTimeout.NoTimeout))
-    return rows.select(*keys, DATE_COL,
+    return rows.select(*keys, F.date_from_unix_date("_day").alias(DATE_COL),
                        *[F.col(f"_s{i}").alias(n) for i, n in enumerate(catalog.names)])
 
 

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from panelflow.catalog import load_catalog
-from panelflow.operators.align import build_panel
+from panelflow.operators.align import build_panel, valid_facts
 from panelflow.plans import staging
 from panelflow.streaming import jobs
 from panelflow.streaming import panel_stream as ps
@@ -79,6 +79,26 @@ def test_late_rows_take_files_that_arrive_together_as_one_batch(spark, sf0001, s
     assert [r.input_rows for r in counts.orderBy("batch_id").collect()] == [6, 6]
 
 
+def test_dates_of_a_quarter_share_one_state(spark, sf0001, scratch):
+    catalog = load_catalog(spark, sf0001)
+    schema = spark.read.parquet(f"{sf0001}/observations.parquet").schema
+    folder, fetched = os.path.join(scratch, "arrivals"), dt.datetime(2024, 4, 1)
+    first = [(1, 1, code, dt.date(2024, month, 5), 1.0, fetched)
+             for month in (1, 2, 3) for code in catalog.codes]
+    second = [(2, 1, code, dt.date(2024, 2, 5), value, fetched)
+              for code in catalog.codes[:13] for value in (1.0, 2.0)]
+    for name, rows in (("a", first), ("b", second)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}")
+    stream = ps.observation_stream(spark, f"{folder}/*", schema, files_per_batch=1)
+    query = (ps.complete_rows(valid_facts(stream, catalog), catalog).writeStream.format("memory")
+             .queryName("quarter_rows").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert [p.stateOperators[0].numRowsTotal for p in query.recentProgress] == [1, 1]
+    batch = build_panel(spark.read.schema(schema).parquet(f"{folder}/*"), catalog)
+    got = multiset(spark.table("quarter_rows").collect())
+    assert got == multiset(batch.collect()) and sum(got.values()) == 2 + 2 ** 13
+
+
 def test_payload_landing_stream_lands_each_payload_once(spark, sf0001, scratch):
     schema = spark.read.parquet(f"{sf0001}/api_payloads.parquet").schema
     folder = os.path.join(scratch, "arrivals")
